@@ -99,19 +99,6 @@ def regression_metrics(predictions: DataFrame) -> DataFrame:
     return stats.select("model", F.sqrt("mse").alias("rmse"), r2.alias("r2"), "mae")
 
 
-REGRESSION_METRICS_SQL = """
-WITH rows AS (
-  SELECT p.trans_total AS label, 45 * p.item_num + 1.5 * c.age AS prediction
-  FROM purchases p JOIN customers c ON p.cust_id = c.id
-  WHERE c.age IS NOT NULL AND c.salary IS NOT NULL AND p.item_num IS NOT NULL AND p.trans_total IS NOT NULL
-    AND CAST(('0x' || substr(md5('0:' || CAST(p.trans_id AS VARCHAR)), 1, 8)) AS UBIGINT) >= 3435973837)
-SELECT 'stand_in' AS model, sqrt(avg((label - prediction) * (label - prediction))) AS rmse,
-       1 - avg((label - prediction) * (label - prediction)) / var_pop(label) AS r2,
-       avg(abs(label - prediction)) AS mae
-FROM rows
-"""
-
-
 def fit_and_score(assembled: DataFrame, seed: int = 0) -> tuple[DataFrame, dict[str, int]]:
     """Fit the three models on the 'train' rows of an assembled, split table; score on 'test'.
 

@@ -59,17 +59,19 @@ def read_csv_drop_headers(spark: SparkSession, path: str, schema: StructType) ->
 def write_delimited(df: DataFrame, path: str, sep: str = ",", overwrite: bool = True) -> None:
     """Headerless delimited text; by default the target folder's earlier contents are replaced."""
     (df.write.mode("overwrite" if overwrite else "errorifexists")
-     .option("sep", sep).option("header", False).option("escape", '"').csv(path))
+     .option("sep", sep).option("header", False).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line in every data file; fails (changing nothing) if the target exists.
 
-    Quotes inside values are doubled, so values with separators, quotes or line breaks survive a
-    read with ``read_csv_with_schema``.
+    Quotes inside values are doubled and spaces are kept, so values with separators, quotes, tabs
+    or line breaks survive a read with ``read_csv_with_schema``. NULL is written as an empty
+    field; an empty string is written quoted but reads back as NULL.
     """
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')
-     .option("quoteAll", False).csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_text_lines(df: DataFrame, path: str, overwrite: bool = True) -> None:
