@@ -217,3 +217,11 @@ SELECT p.trans_id, p.cust_id, p.trans_total, p.item_num, p.trans_desc,
 FROM purchases p
 WHERE p.cust_id IS NULL OR p.cust_id NOT IN (SELECT id FROM customers)
 """
+
+
+RETAIL_REPORT_JOB_SQL = f"""
+SELECT 'capped_purchases' AS report, count(*) AS rows FROM ({PURCHASES_UP_TO_CAP_SQL.strip()})
+UNION ALL SELECT 'spend_by_basket_size', count(*) FROM ({SPEND_BY_BASKET_SIZE_SQL.strip()})
+UNION ALL SELECT 'young_cohort', count(*) FROM ({YOUNG_COHORT_SPEND_SQL.strip()})
+UNION ALL SELECT 'dominance_pairs', count(*) FROM ({COHORT_DOMINANCE_PAIRS_SQL.strip()})
+"""

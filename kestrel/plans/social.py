@@ -12,6 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import social
+from kestrel.session import scratch_path
+from kestrel.sources import files
+from kestrel.sources.schemas import ACCESS_LOG, FRIENDSHIPS, PROFILES
 from kestrel.sources.tables import load_table
 
 
@@ -111,3 +114,76 @@ def write_clean_access_log(spark: SparkSession, tables_dir: str, out_path: str)
 
 def output_folder(base: str, report: str) -> str:
     return os.path.join(base, report)
+
+
+# Reports of the social job: (name, separator of its output text).
+SOCIAL_REPORTS = [
+    ("nationality_members_report", ","),
+    ("top_visited_pages_report", "\t"),
+    ("nationality_counts_report", "\t"),
+    ("friend_counts_report", ","),
+    ("visitor_activity_report", ","),
+    ("unvisited_friends_directed_report", ","),
+    ("late_first_visit_report", ","),
+    ("above_average_friends_report", ","),
+]
+
+
+def social_reports(profiles: DataFrame, friendships: DataFrame, access_log: DataFrame,
+                   nationality: str = "Aravian", threshold: int = 100000) -> dict[str, DataFrame]:
+    """Every social report over the three inputs, by report name."""
+    return {
+        "nationality_members_report": social.profiles_by_nationality(profiles, nationality),
+        "top_visited_pages_report": social.top_visited_pages(access_log, profiles),
+        "nationality_counts_report": social.count_by_nationality(profiles),
+        "friend_counts_report": social.friend_counts(profiles, friendships),
+        "visitor_activity_report": social.user_activity(access_log),
+        "unvisited_friends_directed_report": social.unvisited_friends_directed(friendships, access_log, profiles),
+        "late_first_visit_report": social.first_access_after(access_log, profiles, threshold),
+        "above_average_friends_report": social.above_average_degree(friendships, profiles),
+    }
+
+
+def write_social_reports(spark: SparkSession, profiles: DataFrame, friendships: DataFrame, access_log: DataFrame,
+                         out_dir: str, nationality: str = "Aravian", threshold: int = 100000) -> DataFrame:
+    """Write each report to ``out_dir/<report>`` as headerless delimited text (earlier contents
+    replaced) and return how many rows each folder holds. The three inputs are read once per
+    report; each report is its own Spark job. -> report, rows
+    """
+    reports = social_reports(profiles, friendships, access_log, nationality, threshold)
+    counts = []
+    for name, sep in SOCIAL_REPORTS:
+        target = output_folder(out_dir, name)
+        files.write_delimited(reports[name], target, sep=sep)
+        counts.append((name, spark.read.text(target).count()))
+    return spark.createDataFrame(counts, "report STRING, rows BIGINT")
+
+
+def social_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The social job over the folder's tables, writing under ``out_dir`` (a fresh scratch
+    folder under the session's checkpoint folder when not given)."""
+    target = out_dir or scratch_path(spark, "social-reports")
+    return write_social_reports(spark, _t(spark, tables_dir, "profiles"), _t(spark, tables_dir, "friendships"),
+                                _t(spark, tables_dir, "access_log"), target)
+
+
+def social_reports_from_text(spark: SparkSession, profiles_path: str, friendships_path: str, access_log_path: str,
+                             out_dir: str) -> DataFrame:
+    """The social job from raw headerless comma-separated files read with their fixed schemas."""
+    return write_social_reports(spark, files.read_delimited(spark, profiles_path, PROFILES),
+                                files.read_delimited(spark, friendships_path, FRIENDSHIPS),
+                                files.read_delimited(spark, access_log_path, ACCESS_LOG), out_dir)
+
+
+SOCIAL_REPORTS_JOB_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql.strip()})"
+    for name, sql in [
+        ("nationality_members_report", social.NATIONALITY_MEMBERS_SQL),
+        ("top_visited_pages_report", social.TOP_VISITED_PAGES_SQL),
+        ("nationality_counts_report", social.NATIONALITY_COUNTS_SQL),
+        ("friend_counts_report", social.FRIEND_COUNTS_SQL),
+        ("visitor_activity_report", social.VISITOR_ACTIVITY_SQL),
+        ("unvisited_friends_directed_report", social.UNVISITED_FRIENDS_DIRECTED_SQL),
+        ("late_first_visit_report", social.LATE_FIRST_VISIT_SQL),
+        ("above_average_friends_report", social.ABOVE_AVERAGE_FRIENDS_SQL),
+    ])
