@@ -28,19 +28,23 @@ SELECT id, x, y, name, age, infected FROM people WHERE infected = 'yes'
 """
 
 
-def close_contacts(people: DataFrame, infected: DataFrame, radius: float = 6, salt_buckets: int = 1) -> DataFrame:
+def close_contacts(people: DataFrame, infected: DataFrame, radius: float = 6, salt_buckets: int = 1,
+                   dedupe_infected: bool = True) -> DataFrame:
     """Every (person, infected person) pair with squared distance <= radius^2 and different ids.
 
-    Repeated rows on either side give no extra pairs. -> id, x, y, name, age, infected_id
+    Repeated rows on either side give no extra pairs. A streamed infected side is passed with
+    ``dedupe_infected=False``: there the later aggregation absorbs repeated reports instead.
+    -> id, x, y, name, age, infected_id
     """
     cell = float(radius) if radius > 0 else 1.0
     persons = (people.select(*PERSON_COLUMNS).distinct()
                .withColumn("cx", grid_cell(F.col("x"), cell))
                .withColumn("cy", grid_cell(F.col("y"), cell)))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _NEIGHBOURS])
-    sources = (infected.select(F.col("id").alias("infected_id"), F.col("x").alias("ix"), F.col("y").alias("iy"))
-               .distinct()
-               .withColumn("o", F.explode(offsets))
+    reported = infected.select(F.col("id").alias("infected_id"), F.col("x").alias("ix"), F.col("y").alias("iy"))
+    if dedupe_infected:
+        reported = reported.distinct()
+    sources = (reported.withColumn("o", F.explode(offsets))
                .withColumn("cx", grid_cell(F.col("ix"), cell) + F.col("o.dx"))
                .withColumn("cy", grid_cell(F.col("iy"), cell) + F.col("o.dy"))
                .drop("o"))

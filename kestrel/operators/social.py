@@ -430,3 +430,36 @@ SELECT DISTINCT access_id, by_who, what_page, access_time, seen - access_time AS
   FROM access_log WHERE access_id IS NOT NULL)
 WHERE seen - access_time > 100000
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Bounded-memory estimates for very large logs
+# ---------------------------------------------------------------------------------------------
+
+def approx_user_activity(access_log: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Visits (exact) and an HyperLogLog++ estimate of distinct pages per visitor.
+
+    Each visitor's sketch has a fixed size set by ``relative_error``, so a visitor with a huge
+    number of pages costs no more memory than any other. -> id, total_accesses, distinct_pages
+    """
+    return (access_log.groupBy(F.col("by_who").alias("id"))
+            .agg(F.count(F.lit(1)).alias("total_accesses"),
+                 F.approx_count_distinct("what_page", relative_error).alias("distinct_pages")))
+
+
+def heavy_hitter_pages(access_log: DataFrame, share: float = 0.01) -> DataFrame:
+    """Pages holding at least ``share`` of all visits, with their exact visit counts.
+
+    Per-page counts are combined inside each map task before the shuffle, so a page with a large
+    share of the log costs one row per task; the total is one scalar subquery. -> page_id, visit_count
+    """
+    counts = page_visit_counts(access_log)
+    total = access_log.agg(F.count(F.lit(1))).scalar()
+    return (counts.where(F.col("access_count") >= total * F.lit(share))
+            .select("page_id", F.col("access_count").alias("visit_count")))
+
+
+HEAVY_HITTER_PAGES_SQL = """
+SELECT what_page AS page_id, count(*) AS visit_count FROM access_log GROUP BY what_page
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM access_log)
+"""

@@ -187,3 +187,11 @@ SOCIAL_REPORTS_JOB_SQL = "\nUNION ALL\n".join(
         ("late_first_visit_report", social.LATE_FIRST_VISIT_SQL),
         ("above_average_friends_report", social.ABOVE_AVERAGE_FRIENDS_SQL),
     ])
+
+
+def approx_distinct_pages_per_visitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return social.approx_user_activity(_t(spark, tables_dir, "access_log"))
+
+
+def heavy_hitter_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return social.heavy_hitter_pages(_t(spark, tables_dir, "access_log"))
