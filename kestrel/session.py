@@ -29,10 +29,15 @@ CLUSTER_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "kestrel",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "kestrel",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings above; the web UI stays off."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings above; the web UI stays off.
+
+    ``master=None`` leaves the master to ``spark-submit`` (a cluster run).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(CLUSTER_CONF)
     conf.update({
         "spark.sql.shuffle.partitions": str(shuffle_partitions),

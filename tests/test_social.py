@@ -58,3 +58,35 @@ def test_social_matches_sql(spark, sf_dir, name, build, sql, ordered):
 @pytest.mark.parametrize("name,build,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_social_matches_sql_on_odd_rows(spark, odd_dir, name, build, sql, ordered):
     assert_same_rows(build(_tables(spark, odd_dir)), sql, odd_dir, ordered)
+
+
+def test_social_golden_case(spark):
+    profiles = spark.createDataFrame(
+        [(1, "ANN", "North", None, None), (2, "BOB", "North", None, None), (3, "CYD", "Far North", None, None),
+         (4, "DEE", "South", None, None), (5, "ANN", "South", None, None)],
+        "id BIGINT, name STRING, nationality STRING, country_code INT, hobby STRING")
+    friendships = spark.createDataFrame([(1, 1, 2), (2, 1, 3), (3, 2, 1), (4, 4, 9)],
+                                        "friendship_id BIGINT, person_a BIGINT, person_b BIGINT") \
+        .selectExpr("*", "CAST(NULL AS BIGINT) AS since", "CAST(NULL AS STRING) AS description")
+    visits = spark.createDataFrame(
+        [(1, 1, 2, 50), (2, 1, 2, 200000), (3, 1, 3, 300000), (4, 2, 1, 100000), (5, 4, 2, 100001), (6, 4, 8, 400000)],
+        "access_id BIGINT, by_who BIGINT, what_page BIGINT, access_time BIGINT") \
+        .selectExpr("access_id", "by_who", "what_page", "CAST(NULL AS STRING) AS access_type", "access_time")
+
+    def ids(df, col="id"):
+        return sorted(r[col] for r in df.collect())
+
+    assert ids(social.profiles_by_nationality(profiles, "North", None)) == [1, 2]
+    assert {r.page_id: r.access_count for r in social.page_visit_counts(visits).collect()} == {1: 1, 2: 3, 3: 1, 8: 1}
+    assert [r.id for r in social.top_visited_pages(visits, profiles).collect()] == [2, 1, 3]
+    assert [r.page_id for r in social.least_visited_pages(visits, 3).collect()] == [1, 3, 8]
+    assert {r.id: r.degree for r in social.degrees(friendships).collect()} == {1: 3, 2: 2, 3: 1, 4: 1, 9: 1}
+    assert {r.id: r.friend_count for r in social.friend_counts(profiles, friendships).collect()} == \
+        {1: 3, 2: 2, 3: 1, 4: 1, 5: 0}
+    assert {r.id: (r.total_accesses, r.distinct_pages) for r in social.user_activity(visits).collect()} == \
+        {1: (3, 2), 2: (1, 1), 4: (2, 2)}
+    assert ids(social.first_access_after(visits, profiles)) == [4]
+    assert ids(social.above_average_degree(friendships, profiles)) == [1, 2]
+    assert ids(social.unvisited_friends_directed(friendships, visits, profiles)) == [4]
+    symmetric = {r.id: r.name for r in social.unvisited_friends_symmetric(friendships, visits, profiles).collect()}
+    assert symmetric == {3: "CYD", 4: "DEE", 9: None}
