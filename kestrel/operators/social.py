@@ -402,22 +402,29 @@ def late_visits(access_log: DataFrame, limit: int = 100000, block_size: int = 1
     """Visits whose time is more than ``limit`` behind the largest time seen earlier in arrival
     (access_id) order. -> access_id, by_who, what_page, access_time, lateness
 
-    A running maximum over the whole log would need one ordered partition. Instead the ids are cut
-    into blocks of ``block_size``: one aggregation gives each block's maximum, a prefix maximum
-    runs over the (much smaller) block table, and a window partitioned by block finishes the
-    running maximum inside each block. Work per task is bounded by the block size.
+    The largest earlier time depends only on the id, so the log is first combined to one row per
+    id (its smallest and largest time; repeats of a hot id collapse inside each map task). A
+    running maximum over all ids would need one ordered partition, so ids are cut into blocks of
+    ``block_size``: each block's maximum, a prefix maximum over the block table (one row per
+    block), then a window inside each block over at most ``block_size`` distinct ids. Only ids
+    with at least one late row are joined back to the rows; adaptive execution broadcasts that
+    table when its measured size allows, and splits a hot id's rows otherwise.
     """
     rows = (access_log.where(F.col("access_id").isNotNull())
-            .select("access_id", "by_who", "what_page", "access_time")
-            .withColumn("block", floor_div(F.col("access_id"), block_size)))
-    block_max = rows.groupBy("block").agg(F.max("access_time").alias("block_max"))
+            .select("access_id", "by_who", "what_page", "access_time"))
+    per_id = (rows.groupBy("access_id")
+              .agg(F.min("access_time").alias("id_min"), F.max("access_time").alias("id_max"))
+              .withColumn("block", floor_div(F.col("access_id"), block_size)))
+    block_max = per_id.groupBy("block").agg(F.max("id_max").alias("block_max"))
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("block", F.max("block_max").over(before).alias("prior_max"))
-    inside = Window.partitionBy("block").orderBy("access_id").rangeBetween(Window.unboundedPreceding, -1)
-    with_seen = (rows.withColumn("in_block_max", F.max("access_time").over(inside))
-                 .join(prefix, "block", "left")
-                 .withColumn("seen", F.greatest("prior_max", "in_block_max")))
-    late = with_seen.where(F.col("seen") - F.col("access_time") > F.lit(limit))
+    inside = Window.partitionBy("block").orderBy("access_id").rowsBetween(Window.unboundedPreceding, -1)
+    seen = (per_id.withColumn("in_block_max", F.max("id_max").over(inside))
+            .join(prefix, "block", "left")
+            .select("access_id", "id_min", F.greatest("prior_max", "in_block_max").alias("seen")))
+    late_ids = seen.where(F.col("seen") - F.col("id_min") > F.lit(limit)).select("access_id", "seen")
+    late = (rows.join(late_ids, "access_id", "inner")
+            .where(F.col("seen") - F.col("access_time") > F.lit(limit)))
     return (late.select("access_id", "by_who", "what_page", "access_time",
                         (F.col("seen") - F.col("access_time")).alias("lateness"))
             .distinct())

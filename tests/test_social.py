@@ -90,3 +90,21 @@ def test_social_golden_case(spark):
     assert ids(social.unvisited_friends_directed(friendships, visits, profiles)) == [4]
     symmetric = {r.id: r.name for r in social.unvisited_friends_symmetric(friendships, visits, profiles).collect()}
     assert symmetric == {3: "CYD", 4: "DEE", 9: None}
+
+
+def test_late_visits_with_a_hot_id(spark):
+    # Made-up log: id 5 is delivered 300 times with different times, plus ordinary ids around it.
+    rows = [(i, i % 7, i % 11, "glance", t) for i, t in [(1, 10), (2, 500_000), (3, 20), (4, 900_000)]]
+    rows += [(5, k % 13, k % 17, "glance", 1_000 * k) for k in range(300)]
+    rows += [(6, 1, 2, "glance", 100), (7, 1, 2, "glance", 950_000), (None, 3, 3, "glance", 1), (8, 1, 1, "glance", 5)]
+    log = spark.createDataFrame(rows, "access_id BIGINT, by_who BIGINT, what_page BIGINT, access_type STRING, "
+                                      "access_time BIGINT")
+    expected = set()
+    ids = [r for r in rows if r[0] is not None]
+    for r in ids:
+        earlier = [o[4] for o in ids if o[0] < r[0]]
+        if earlier and max(earlier) - r[4] > 100_000:
+            expected.add((r[0], r[1], r[2], r[4], max(earlier) - r[4]))
+    for block_size in (1 << 20, 2, 3):
+        got = {tuple(r) for r in social.late_visits(log, block_size=block_size).collect()}
+        assert got == expected
