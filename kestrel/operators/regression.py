@@ -108,7 +108,9 @@ def fit_and_score(assembled: DataFrame, seed: int = 0) -> tuple[DataFrame, dict[
     train = vectors.where(F.col("split") == "train").persist()
     test = vectors.where(F.col("split") == "test").persist()
     try:
-        counts = {"all": vectors.count(), "train": train.count(), "test": test.count()}
+        # Every row is on exactly one side, so the total needs no scan of its own.
+        counts = {"train": train.count(), "test": test.count()}
+        counts["all"] = counts["train"] + counts["test"]
         predictions = []
         for name, fit in (("linear", linear_regression), ("tree", lambda a, b: tree_regression(a, b, seed)),
                           ("gbt", lambda a, b: gbt_regression(a, b, seed))):
