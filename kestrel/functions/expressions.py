@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact floor division of a whole-number column by a positive constant (no double rounding)."""
-    return F.floor(value.cast("decimal(38,0)") / F.lit(divisor)).cast("long")
+    """Exact floor division of a whole-number column by a positive constant, in long arithmetic.
+
+    Subtracting the non-negative remainder first makes Spark's truncating ``div`` a floor, also
+    for negative values, with no double rounding and no decimal arithmetic.
+    """
+    d = F.lit(int(divisor))
+    return F.call_function("div", value - F.pmod(value, d), d)
 
 
 def hash_rank_text(seed: int | Column, key: Column) -> Column:
