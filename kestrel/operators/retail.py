@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordering import with_global_position
+from kestrel.functions import floor_div
+from kestrel.operators.ordering import with_copy_ranges
 
 
 def purchases_up_to(purchases: DataFrame, max_total: float = 600) -> DataFrame:
@@ -25,18 +26,28 @@ SELECT trans_id, cust_id, trans_total, item_num, trans_desc FROM purchases WHERE
 def exact_median_by_group(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
     """Exact interpolated median of ``value_col`` per group, without holding a group in memory.
 
-    Rows get global positions in (group, value) order; each group occupies a run of positions,
-    so its median sits at fixed offsets from the run's start. Only those one or two rows per group
-    are picked out by a join against a table of two rows per group. -> group_col, median
+    Equal (group, value) rows are collapsed to one with a copy count, then the distinct rows get
+    runs of global positions in (group, value) order; each group occupies one stretch of
+    positions, so its median sits at fixed offsets from the stretch's start. The row whose run
+    covers each of the one or two median positions is picked by a join on the group against a
+    table of one row per group (broadcast by adaptive execution when its measured size allows).
+    -> group_col, median
     """
     values = df.select(group_col, value_col).where(F.col(value_col).isNotNull())
-    positioned = with_global_position(values, [group_col, value_col])
-    runs = positioned.groupBy(group_col).agg(F.min("position").alias("start"), F.count(F.lit(1)).alias("n"))
-    wanted = runs.select(group_col, F.explode(F.array(
-        (F.col("start") + F.floor((F.col("n") - 1) / 2)).cast("long"),
-        (F.col("start") + F.ceil((F.col("n") - 1) / 2)).cast("long"))).alias("position"))
-    picked = positioned.join(wanted, [group_col, "position"], "inner")
-    return picked.groupBy(group_col).agg(F.avg(value_col).alias("median"))
+    runs = with_copy_ranges(values, [group_col, value_col])
+    groups = runs.groupBy(group_col).agg(F.min("first_position").alias("start"),
+                                         F.sum("copies").alias("n"))
+    wanted = groups.select(group_col,
+                           (F.col("start") + floor_div(F.col("n") - 1, 2)).alias("low"),
+                           (F.col("start") + floor_div(F.col("n"), 2)).alias("high"))
+    last = F.col("first_position") + F.col("copies") - 1
+    covers_low = (F.col("first_position") <= F.col("low")) & (F.col("low") <= last)
+    covers_high = (F.col("first_position") <= F.col("high")) & (F.col("high") <= last)
+    picked = runs.join(wanted, group_col, "inner").where(covers_low | covers_high)
+    # Weight each picked value by how many of the two median positions it covers.
+    weight = covers_low.cast("double") + covers_high.cast("double")
+    return picked.groupBy(group_col).agg(
+        (F.sum(F.col(value_col) * weight) / F.sum(weight)).alias("median"))
 
 
 def spend_by_item_count(purchases: DataFrame, max_total: float = 600) -> DataFrame:

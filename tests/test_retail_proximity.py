@@ -105,3 +105,30 @@ def test_every_nth_is_stable_under_repartitioning(spark):
     assert got == want
     assert ordering.every_nth_row(df.limit(99), ["k"], 100).count() == 0
     assert not math.isnan(0.0)
+
+
+def test_every_nth_counts_each_copy_of_a_hot_row(spark):
+    import random
+    rng = random.Random(3)
+    rows = [(f"k{rng.randrange(60):03d}", rng.randrange(3)) for _ in range(700)]
+    rows += [("k030", 1)] * 450 + [("k031", None)] * 7
+    df = spark.createDataFrame(rows, "k STRING, v INT").repartition(5)
+    got = sorted(tuple(r) for r in ordering.every_nth_row(df, ["k", "v"], 40).collect())
+    ordered = sorted(rows, key=lambda r: (r[0], -1 if r[1] is None else r[1]))
+    want = [(i, k, v) for i, (k, v) in enumerate(ordered, start=1) if i % 40 == 0]
+    assert got == want
+
+
+def test_median_with_a_hot_repeated_value(spark):
+    import random
+    import statistics
+    rng = random.Random(5)
+    rows = [(rng.randrange(4), float(rng.randrange(50))) for _ in range(400)]
+    rows += [(2, 17.0)] * 600 + [(5, 1.0), (5, 2.0), (3, None)]
+    df = spark.createDataFrame(rows, "g BIGINT, v DOUBLE").repartition(6)
+    got = {r.g: r.median for r in retail.exact_median_by_group(df, "g", "v").collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert got == {g: statistics.median(vs) for g, vs in groups.items()}
