@@ -23,21 +23,23 @@ SELECT trans_id, cust_id, trans_total, item_num, trans_desc FROM purchases WHERE
 """
 
 
-def exact_median_by_group(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
-    """Exact interpolated median of ``value_col`` per group, without holding a group in memory.
+def median_min_max_by_group(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
+    """Exact interpolated median, minimum and maximum of ``value_col`` per group, without
+    holding a group in memory.
 
     Equal (group, value) rows are collapsed to one with a copy count, then the distinct rows get
     runs of global positions in (group, value) order; each group occupies one stretch of
     positions, so its median sits at fixed offsets from the stretch's start. The row whose run
     covers each of the one or two median positions is picked by a join on the group against a
     table of one row per group (broadcast by adaptive execution when its measured size allows).
-    -> group_col, median
+    Minimum and maximum come from the same per-group aggregate. -> group_col, median, min, max
     """
     values = df.select(group_col, value_col).where(F.col(value_col).isNotNull())
     runs = with_copy_ranges(values, [group_col, value_col])
     groups = runs.groupBy(group_col).agg(F.min("first_position").alias("start"),
-                                         F.sum("copies").alias("n"))
-    wanted = groups.select(group_col,
+                                         F.sum("copies").alias("n"),
+                                         F.min(value_col).alias("min"), F.max(value_col).alias("max"))
+    wanted = groups.select(group_col, "min", "max",
                            (F.col("start") + floor_div(F.col("n") - 1, 2)).alias("low"),
                            (F.col("start") + floor_div(F.col("n"), 2)).alias("high"))
     last = F.col("first_position") + F.col("copies") - 1
@@ -46,20 +48,24 @@ def exact_median_by_group(df: DataFrame, group_col: str, value_col: str) -> Data
     picked = runs.join(wanted, group_col, "inner").where(covers_low | covers_high)
     # Weight each picked value by how many of the two median positions it covers.
     weight = covers_low.cast("double") + covers_high.cast("double")
-    return picked.groupBy(group_col).agg(
+    return picked.groupBy(group_col, "min", "max").agg(
         (F.sum(F.col(value_col) * weight) / F.sum(weight)).alias("median"))
 
 
+def exact_median_by_group(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
+    """Exact interpolated median of ``value_col`` per group. -> group_col, median"""
+    return median_min_max_by_group(df, group_col, value_col).select(group_col, "median")
+
+
 def spend_by_item_count(purchases: DataFrame, max_total: float = 600) -> DataFrame:
     """Exact median, minimum and maximum total per basket size over capped purchases.
 
     -> item_num, median_total, min_total, max_total
     """
     capped = purchases_up_to(purchases, max_total).select("item_num", "trans_total")
-    bounds = capped.groupBy("item_num").agg(F.min("trans_total").alias("min_total"),
-                                            F.max("trans_total").alias("max_total"))
-    medians = exact_median_by_group(capped, "item_num", "trans_total").withColumnRenamed("median", "median_total")
-    return bounds.join(medians, "item_num", "inner").select("item_num", "median_total", "min_total", "max_total")
+    stats = median_min_max_by_group(capped, "item_num", "trans_total")
+    return stats.select("item_num", F.col("median").alias("median_total"), F.col("min").alias("min_total"),
+                        F.col("max").alias("max_total"))
 
 
 SPEND_BY_BASKET_SIZE_SQL = """
