@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from kestrel.operators import retail
 from kestrel.sources import files
@@ -67,6 +68,11 @@ def quarantine_orphan_purchases(purchases: DataFrame, customers: DataFrame, clea
     return purchases.sparkSession.read.parquet(quarantine_path)
 
 
+# Columns of the written young-cohort totals, read back by the dominance-pairs step.
+COHORT_SCHEMA = StructType([StructField("cust_id", LongType()), StructField("age", LongType()),
+                            StructField("total_amount", DoubleType()), StructField("total_items", LongType())])
+
+
 def retail_report_job(spark: SparkSession, customers_csv: str, purchases_csv: str, out_dir: str,
                       max_total: float = 600, min_age: int = 18, max_age: int = 25) -> DataFrame:
     """The whole shop report from CSV files with a header (types inferred from the values).
@@ -84,16 +90,21 @@ def retail_report_job(spark: SparkSession, customers_csv: str, purchases_csv: st
 
     files.write_csv(retail.purchases_up_to(purchases, max_total), capped_path)
     capped = files.read_csv_with_schema(spark, capped_path, purchases.schema)
-    by_size = retail.spend_by_item_count(capped, max_total)
-    by_size.show(truncate=False)
+    # Shown and counted: kept after the first computation (rebuilt from its lineage if lost).
+    by_size = retail.spend_by_item_count(capped, max_total).persist()
+    try:
+        by_size.show(truncate=False)
+        by_size_rows = by_size.count()
+    finally:
+        by_size.unpersist()
     files.write_csv(retail.cohort_spend(capped, customers, min_age, max_age, max_total), cohort_path)
-    cohort = retail.cohort_spend(capped, customers, min_age, max_age, max_total)
+    cohort = files.read_csv_with_schema(spark, cohort_path, COHORT_SCHEMA)
     files.write_csv(retail.dominance_pairs(cohort, min_age), pairs_path)
 
     counts = [
-        ("capped_purchases", files.read_csv_with_schema(spark, capped_path, purchases.schema).count()),
-        ("spend_by_basket_size", by_size.count()),
-        ("young_cohort", spark.read.option("header", True).csv(cohort_path).count()),
+        ("capped_purchases", capped.count()),
+        ("spend_by_basket_size", by_size_rows),
+        ("young_cohort", cohort.count()),
         ("dominance_pairs", spark.read.option("header", True).csv(pairs_path).count()),
     ]
     return spark.createDataFrame(counts, "report STRING, rows BIGINT")

@@ -1,13 +1,14 @@
 """Social-network reports as runnable jobs over a folder of tables.
 
 Each ``*(spark, tables_dir)`` function reads the Parquet tables it needs and returns the report.
-``social_reports_job`` runs the whole report set from raw delimited text and writes each report
-to its own folder.
+``social_reports_job`` runs the whole report set over the tables and ``social_reports_from_text``
+over raw delimited text; both write each report to its own folder.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -145,17 +146,24 @@ def social_reports(profiles: DataFrame, friendships: DataFrame, access_log: Data
 
 
 def write_social_reports(spark: SparkSession, profiles: DataFrame, friendships: DataFrame, access_log: DataFrame,
-                         out_dir: str, nationality: str = "Aravian", threshold: int = 100000) -> DataFrame:
+                         out_dir: str, nationality: str = "Aravian", threshold: int = 100000,
+                         parallel: int = 4) -> DataFrame:
     """Write each report to ``out_dir/<report>`` as headerless delimited text (earlier contents
-    replaced) and return how many rows each folder holds. The three inputs are read once per
-    report; each report is its own Spark job. -> report, rows
+    replaced) and return how many rows each folder holds. -> report, rows
+
+    The reports are independent Spark jobs, so up to ``parallel`` of them are submitted at once
+    and the cluster schedules their tasks side by side instead of one report after another.
     """
     reports = social_reports(profiles, friendships, access_log, nationality, threshold)
-    counts = []
-    for name, sep in SOCIAL_REPORTS:
+
+    def write(item: tuple[str, str]) -> tuple[str, int]:
+        name, sep = item
         target = output_folder(out_dir, name)
         files.write_delimited(reports[name], target, sep=sep)
-        counts.append((name, spark.read.text(target).count()))
+        return name, spark.read.text(target).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(write, SOCIAL_REPORTS))
     return spark.createDataFrame(counts, "report STRING, rows BIGINT")
 
 
@@ -167,12 +175,25 @@ def social_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                                 _t(spark, tables_dir, "access_log"), target)
 
 
+def stage_as_parquet(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write a parsed input once as Parquet under the checkpoint folder and read it back, so later
+    jobs read only the columns they need instead of parsing the raw text again."""
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def social_reports_from_text(spark: SparkSession, profiles_path: str, friendships_path: str, access_log_path: str,
                              out_dir: str) -> DataFrame:
-    """The social job from raw headerless comma-separated files read with their fixed schemas."""
-    return write_social_reports(spark, files.read_delimited(spark, profiles_path, PROFILES),
-                                files.read_delimited(spark, friendships_path, FRIENDSHIPS),
-                                files.read_delimited(spark, access_log_path, ACCESS_LOG), out_dir)
+    """The social job from raw headerless comma-separated files read with their fixed schemas.
+
+    Each file is parsed once and staged as Parquet; several reports then read it column-pruned.
+    """
+    inputs = [stage_as_parquet(spark, files.read_delimited(spark, path, schema), label)
+              for path, schema, label in ((profiles_path, PROFILES, "profiles-staged"),
+                                          (friendships_path, FRIENDSHIPS, "friendships-staged"),
+                                          (access_log_path, ACCESS_LOG, "access-log-staged"))]
+    return write_social_reports(spark, *inputs, out_dir)
 
 
 SOCIAL_REPORTS_JOB_SQL = "\nUNION ALL\n".join(

@@ -30,16 +30,21 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
             .csv(path))
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header line: names from the header, types inferred from the values."""
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """CSV with a header line: names from the header, types inferred from the values.
+
+    With ``multi_line`` (the default) quoted values may hold line breaks, and Spark then reads
+    each file in one task; inputs without such values can pass False so large files are split.
+    """
     return (spark.read.option("header", True).option("inferSchema", True)
-            .option("escape", '"').option("multiLine", True).csv(path))
+            .option("escape", '"').option("multiLine", multi_line).csv(path))
 
 
-def read_csv_with_schema(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV with a header line and a fixed schema; quoted fields may hold separators and line breaks."""
+def read_csv_with_schema(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """CSV with a header line and a fixed schema; quoted fields may hold separators and (with
+    ``multi_line``, read one task per file) line breaks."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).option("mode", "PERMISSIVE").csv(path))
+            .option("multiLine", multi_line).option("mode", "PERMISSIVE").csv(path))
 
 
 def read_csv_drop_headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -76,3 +76,22 @@ def test_ingest_splits_good_and_bad_lines(spark, tmp_path):
     good, bad = files.ingest_delimited(spark, str(path), ACCESS_LOG, required=("by_who", "what_page", "access_time"))
     assert sorted(map(tuple, good.collect()), key=str) == sorted([(1, 2, 3, "glance", 9), (None, 4, 5, None, 7)], key=str)
     assert sorted(r.line for r in bad.collect()) == sorted(text.splitlines()[2:])
+
+
+def test_social_job_from_text_matches_the_table_job(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from kestrel.plans import social as social_jobs
+    from kestrel.sources.tables import load_table
+
+    paths = {}
+    for name in ("profiles", "friendships", "access_log"):
+        table = load_table(spark, sf_dir, name)
+        line = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in table.columns])
+        paths[name] = str(tmp_path / f"{name}-text")
+        table.select(line.alias("value")).write.text(paths[name])
+    from_text = social_jobs.social_reports_from_text(spark, paths["profiles"], paths["friendships"],
+                                                     paths["access_log"], str(tmp_path / "from-text"))
+    from_tables = social_jobs.social_reports_job(spark, sf_dir, str(tmp_path / "from-tables"))
+    assert sorted(map(tuple, from_text.collect())) == sorted(map(tuple, from_tables.collect()))
+    assert len(from_text.collect()) == len(social_jobs.SOCIAL_REPORTS)
