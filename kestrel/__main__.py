@@ -45,6 +45,7 @@ REPORTS = {
     "every_nth_person": proximity.every_nth_person,
     "silhouette_scores": clustering.silhouette_scores,
     "silhouette_sampled_estimate": clustering.silhouette_sampled_estimate,
+    "silhouette_by_cluster": clustering.silhouette_by_cluster,
 }
 
 

@@ -313,6 +313,17 @@ def silhouette(assigned: DataFrame, tile_rows: int = 2000) -> DataFrame:
     return silhouette_from_sums(cluster_distance_sums(pts, pts, tile_rows))
 
 
+def silhouette_by_cluster(scores: DataFrame) -> DataFrame:
+    """Mean, lowest and highest silhouette per cluster from per-point scores, to see which
+    clusters fit well. Points with a NULL score (only one cluster) are left out of the mean.
+    -> cluster, points, mean_silhouette, min_silhouette, max_silhouette
+    """
+    return scores.groupBy("cluster").agg(F.count(F.lit(1)).alias("points"),
+                                         F.avg("score").alias("mean_silhouette"),
+                                         F.min("score").alias("min_silhouette"),
+                                         F.max("score").alias("max_silhouette"))
+
+
 def silhouette_estimate(assigned: DataFrame, sample_size: int = 4000, seed: int = 0,
                         tile_rows: int = 2000) -> DataFrame:
     """Mean silhouette estimated from a repeatable hash sample of ``sample_size`` points, each

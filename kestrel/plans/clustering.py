@@ -104,6 +104,11 @@ def silhouette_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return km.silhouette(final_assignment(_points(spark, tables_dir)))
 
 
+def silhouette_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-cluster silhouette summary of the final k-means clustering of the points table."""
+    return km.silhouette_by_cluster(silhouette_scores(spark, tables_dir))
+
+
 def silhouette_sampled_estimate(spark: SparkSession, tables_dir: str, sample_size: int = 4000) -> DataFrame:
     return km.silhouette_estimate(final_assignment(_points(spark, tables_dir)), sample_size)
 

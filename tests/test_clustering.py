@@ -107,6 +107,14 @@ def test_silhouette_matches_brute_force(spark, sf_dir):
     got = {r.point_id: r.score for r in km.silhouette(assigned, tile_rows=150).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
+    by_cluster = {r.cluster: r for r in km.silhouette_by_cluster(km.silhouette(assigned, tile_rows=150)).collect()}
+    for c in set(lab):
+        members = [want[r.point_id] for r in rows if r.cluster == c]
+        summary = by_cluster[int(c)]
+        assert summary.points == len(members)
+        assert summary.mean_silhouette == pytest.approx(float(np.mean(members)), abs=1e-9)
+        assert (summary.min_silhouette, summary.max_silhouette) == (pytest.approx(min(members), abs=1e-9),
+                                                                    pytest.approx(max(members), abs=1e-9))
     estimate = km.silhouette_estimate(assigned, sample_size=10_000).collect()[0]
     assert estimate.points == len(rows)
     assert estimate.mean_silhouette == pytest.approx(float(np.mean(list(want.values()))), abs=1e-9)
