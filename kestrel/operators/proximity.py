@@ -29,15 +29,19 @@ SELECT id, x, y, name, age, infected FROM people WHERE infected = 'yes'
 
 
 def close_contacts(people: DataFrame, infected: DataFrame, radius: float = 6, salt_buckets: int = 1,
-                   dedupe_infected: bool = True) -> DataFrame:
+                   dedupe_infected: bool = True, dedupe_people: bool = True) -> DataFrame:
     """Every (person, infected person) pair with squared distance <= radius^2 and different ids.
 
-    Repeated rows on either side give no extra pairs. A streamed infected side is passed with
-    ``dedupe_infected=False``: there the later aggregation absorbs repeated reports instead.
-    -> id, x, y, name, age, infected_id
+    Repeated rows on either side give no extra pairs. A caller whose next step groups by person
+    and infected id (as the streamed alerts do) passes ``dedupe_infected=False`` and
+    ``dedupe_people=False``: the grouping absorbs the repeats, and a static people table is not
+    shuffled again for every micro-batch. -> id, x, y, name, age, infected_id
     """
     cell = float(radius) if radius > 0 else 1.0
-    persons = (people.select(*PERSON_COLUMNS).distinct()
+    persons = people.select(*PERSON_COLUMNS)
+    if dedupe_people:
+        persons = persons.distinct()
+    persons = (persons
                .withColumn("cx", grid_cell(F.col("x"), cell))
                .withColumn("cy", grid_cell(F.col("y"), cell)))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _NEIGHBOURS])
@@ -67,8 +71,12 @@ FROM people p JOIN infected i
 
 
 def people_at_risk(people: DataFrame, infected: DataFrame, radius: float = 6, salt_buckets: int = 1) -> DataFrame:
-    """Each person in ``close_contacts`` once, with the smallest infected id as witness."""
-    pairs = close_contacts(people, infected, radius, salt_buckets)
+    """Each person in ``close_contacts`` once, with the smallest infected id as witness.
+
+    The grouping by person absorbs repeated rows on both sides, so neither side is deduplicated
+    (one shuffle fewer per side).
+    """
+    pairs = close_contacts(people, infected, radius, salt_buckets, dedupe_infected=False, dedupe_people=False)
     return pairs.groupBy(*PERSON_COLUMNS).agg(F.min("infected_id").alias("infected_id"))
 
 

@@ -82,10 +82,12 @@ def dedup_visits(visits: DataFrame, max_delay_rows: int = 1_000_000) -> DataFram
 def exposure_alerts(infected: DataFrame, people: DataFrame, radius: float = 6) -> DataFrame:
     """People within the radius of any reported infected person, with the smallest such id.
 
-    The streamed reports join the fixed people table on grid cells (a stream-static join); the
-    running minimum absorbs repeated reports. -> id, x, y, name, age, infected_id
+    The streamed reports join the fixed people table on grid cells (a stream-static join; the
+    small micro-batch side is broadcast, so the people table is scanned but not shuffled); the
+    running minimum per person absorbs repeated reports and repeated people rows.
+    -> id, x, y, name, age, infected_id
     """
-    pairs = proximity.close_contacts(people, infected, radius, dedupe_infected=False)
+    pairs = proximity.close_contacts(people, infected, radius, dedupe_infected=False, dedupe_people=False)
     return pairs.groupBy(*proximity.PERSON_COLUMNS).agg(F.min("infected_id").alias("infected_id"))
 
 
