@@ -1,7 +1,7 @@
 """Regression of purchase total on customer age, salary and basket size (Spark ML).
 
 Features are assembled unscaled; the split is a hash of the key, so it does not depend on how
-the rows are partitioned. The training rows are cached once for the three fits.
+the rows are partitioned. The assembled rows are cached once for the three fits.
 """
 
 from __future__ import annotations
@@ -104,9 +104,11 @@ def fit_and_score(assembled: DataFrame, seed: int = 0) -> tuple[DataFrame, dict[
 
     Returns (metrics per model, row counts of all rows, the training set and the test set).
     """
-    vectors = as_vectors(assembled)
-    train = vectors.where(F.col("split") == "train").persist()
-    test = vectors.where(F.col("split") == "test").persist()
+    # The joined, assembled rows are cached once; both sides are filters of that cache, so the
+    # join runs once for all fits (and is rebuilt from its lineage if an executor is lost).
+    vectors = as_vectors(assembled).persist()
+    train = vectors.where(F.col("split") == "train")
+    test = vectors.where(F.col("split") == "test")
     try:
         # Every row is on exactly one side, so the total needs no scan of its own.
         counts = {"train": train.count(), "test": test.count()}
@@ -123,5 +125,4 @@ def fit_and_score(assembled: DataFrame, seed: int = 0) -> tuple[DataFrame, dict[
             "model STRING, rmse DOUBLE, r2 DOUBLE, mae DOUBLE")
         return metrics, counts
     finally:
-        train.unpersist()
-        test.unpersist()
+        vectors.unpersist()
