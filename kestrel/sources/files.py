@@ -84,13 +84,13 @@ def write_text_lines(df: DataFrame, path: str, overwrite: bool = True) -> None:
     df.write.mode("overwrite" if overwrite else "errorifexists").text(path)
 
 
-def ingest_delimited(spark: SparkSession, path: str, schema: StructType, required: tuple[str, ...] = (),
-                     sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Split raw delimited lines into typed rows and quarantined lines.
+def check_delimited(spark: SparkSession, path: str, schema: StructType, required: tuple[str, ...] = (),
+                    sep: str = ",") -> DataFrame:
+    """Raw delimited lines with their fields split out and the reason a line is malformed (NULL
+    for a good line). -> line, _parts, reason
 
     A line is good when it has exactly as many fields as the schema, every BIGINT field is empty
-    or a whole number, and every ``required`` field is non-empty. Returns (good rows typed by the
-    schema with empty fields NULL, bad lines with columns ``line`` and ``reason``).
+    or a whole number, and every ``required`` field is non-empty.
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     parts = F.split(F.col("line"), _regex_quote(sep), -1)
@@ -105,7 +105,11 @@ def ingest_delimited(spark: SparkSession, path: str, schema: StructType, require
             not_whole = ~value.rlike(WHOLE_NUMBER_PATTERN) | value.try_cast(LongType()).isNull()
             reason = reason.when((value != F.lit("")) & not_whole,
                                  F.lit(f"{field.name} is not a whole number"))
-    checked = fields.withColumn("reason", reason)
+    return fields.withColumn("reason", reason)
+
+
+def split_checked(checked: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """(good rows typed by the schema with empty fields NULL, bad lines with ``line`` and ``reason``)."""
     good = checked.where(F.col("reason").isNull()).select(*[
         F.when(F.col("_parts")[i] == F.lit(""), F.lit(None)).otherwise(F.col("_parts")[i])
         .try_cast(field.dataType).alias(field.name)
@@ -114,5 +118,15 @@ def ingest_delimited(spark: SparkSession, path: str, schema: StructType, require
     return good, bad
 
 
+def ingest_delimited(spark: SparkSession, path: str, schema: StructType, required: tuple[str, ...] = (),
+                     sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Split raw delimited lines into typed rows and quarantined lines (see ``check_delimited``).
+
+    Returns (good rows typed by the schema with empty fields NULL, bad lines with columns
+    ``line`` and ``reason``).
+    """
+    return split_checked(check_delimited(spark, path, schema, required, sep), schema)
+
+
 def _regex_quote(sep: str) -> str:
     return "".join("\\" + c if c in r".^$*+?{}[]\|()" else c for c in sep)
