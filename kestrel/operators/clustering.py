@@ -237,10 +237,10 @@ def _tile_sums(subjects: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"point_id": pd.Series(dtype="int64"), "cluster": pd.Series(dtype="int32"),
                              "other_cluster": pd.Series(dtype="int32"), "dist_sum": pd.Series(dtype="float64"),
                              "others": pd.Series(dtype="int64")})
-    ox = others["x"].to_numpy(float)
-    oy = others["y"].to_numpy(float)
-    oid = others["point_id"].to_numpy(np.int64)
-    labels, inverse = np.unique(others["cluster"].to_numpy(np.int64), return_inverse=True)
+    ox = others["other_x"].to_numpy(float)
+    oy = others["other_y"].to_numpy(float)
+    oid = others["other_id"].to_numpy(np.int64)
+    labels, inverse = np.unique(others["other_cluster"].to_numpy(np.int64), return_inverse=True)
     onehot = np.zeros((len(others), len(labels)))
     onehot[np.arange(len(others)), inverse] = 1.0
     parts = []
@@ -277,10 +277,13 @@ def cluster_distance_sums(subjects: DataFrame, others: DataFrame, tile_rows: int
     sub_tiles = (subjects.withColumn("_t", F.pmod(F.xxhash64("point_id"), F.lit(n_sub)))
                  .withColumn("pair", F.explode(F.sequence(F.col("_t") * n_oth, F.col("_t") * n_oth + (n_oth - 1))))
                  .select("pair", "point_id", "x", "y", "cluster"))
+    # The other side gets its own column names: both sides often come from one DataFrame, and
+    # shared column identities would let the optimizer prune one side of the cogroup.
     oth_tiles = (others.withColumn("_t", F.pmod(F.xxhash64("point_id"), F.lit(n_oth)))
                  .withColumn("pair", F.explode(F.transform(F.sequence(F.lit(0), F.lit(n_sub - 1)).cast("array<long>"),
                                                            lambda i: i * n_oth + F.col("_t"))))
-                 .select("pair", "point_id", "x", "y", "cluster"))
+                 .select("pair", F.col("point_id").alias("other_id"), F.col("x").alias("other_x"),
+                         F.col("y").alias("other_y"), F.col("cluster").alias("other_cluster")))
     partial = (sub_tiles.groupBy("pair").cogroup(oth_tiles.groupBy("pair"))
                .applyInPandas(lambda a, b: _tile_sums(a, b), _SUMS_SCHEMA))
     return (partial.groupBy("point_id", "cluster", "other_cluster")

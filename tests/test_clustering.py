@@ -92,8 +92,10 @@ def test_points_validation_matches_sql(spark, odd_dir):
     assert_same_rows(quarantined, km.POINTS_VALIDATION_SQL, odd_dir)
 
 
-def test_silhouette_matches_brute_force(spark, sf_dir):
-    assigned = plans.final_assignment(load_table(spark, sf_dir, "points")).dropDuplicates(["point_id"])
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_silhouette_matches_brute_force(spark, folder, request):
+    points = load_table(spark, request.getfixturevalue(folder), "points")
+    assigned = plans.final_assignment(points).dropDuplicates(["point_id"])
     rows = assigned.collect()
     xy = np.array([(r.x, r.y) for r in rows])
     lab = np.array([r.cluster for r in rows])
