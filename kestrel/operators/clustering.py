@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kestrel.functions import hash_rank_text, squared_distance, valid_xy
+from kestrel.functions import hash_rank_text, md5_prefix_number, squared_distance, valid_xy
 
 Centroids = list[tuple[int, float, float]]
 
@@ -329,13 +329,20 @@ def silhouette_by_cluster(scores: DataFrame) -> DataFrame:
 
 def silhouette_estimate(assigned: DataFrame, sample_size: int = 4000, seed: int = 0,
                         tile_rows: int = 2000) -> DataFrame:
-    """Mean silhouette estimated from a repeatable hash sample of ``sample_size`` points, each
-    scored exactly against all points. The sample is a per-partition top-k on a hash, so it is
-    bounded; with sample_size >= the point count the estimate is exact. -> points, mean_silhouette
+    """Mean silhouette estimated from a repeatable hash sample of about ``sample_size`` points,
+    each scored exactly against all points. -> points, mean_silhouette
+
+    A point is sampled when the first 8 hex digits of the MD5 of '<seed>:<point_id>' fall below
+    sample_size / points of the 32-bit range: a filter inside each task, so no task gathers the
+    sample (an ordered limit would merge sample_size rows from every partition in one task). The
+    sample size is binomial around ``sample_size``; with sample_size >= points every point is
+    scored and the estimate is exact.
     """
     pts = assigned.select("point_id", "x", "y", "cluster").dropDuplicates(["point_id"])
-    sample = (pts.withColumn("_h", hash_rank_text(seed, F.col("point_id"))).orderBy("_h").limit(sample_size)
-              .drop("_h"))
+    points = pts.count()
+    fraction = min(1.0, sample_size / max(points, 1))
+    threshold = int(math.ceil(fraction * (1 << 32)))
+    sample = pts.where(md5_prefix_number(seed, F.col("point_id")) < F.lit(threshold))
     scores = silhouette_from_sums(cluster_distance_sums(sample, pts, tile_rows))
-    mean = scores.agg(F.avg("score")).scalar()
-    return pts.agg(F.count(F.lit(1)).alias("points")).select("points", mean.cast("double").alias("mean_silhouette"))
+    return scores.agg(F.avg("score").alias("mean_silhouette")).select(
+        F.lit(points).cast("long").alias("points"), "mean_silhouette")

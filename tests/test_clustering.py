@@ -117,9 +117,13 @@ def test_silhouette_matches_brute_force(spark, folder, request):
         assert summary.mean_silhouette == pytest.approx(float(np.mean(members)), abs=1e-9)
         assert (summary.min_silhouette, summary.max_silhouette) == (pytest.approx(min(members), abs=1e-9),
                                                                     pytest.approx(max(members), abs=1e-9))
+    exact_mean = float(np.mean(list(want.values())))
     estimate = km.silhouette_estimate(assigned, sample_size=10_000).collect()[0]
     assert estimate.points == len(rows)
-    assert estimate.mean_silhouette == pytest.approx(float(np.mean(list(want.values()))), abs=1e-9)
+    assert estimate.mean_silhouette == pytest.approx(exact_mean, abs=1e-9)
+    half = km.silhouette_estimate(assigned, sample_size=len(rows) // 2, tile_rows=150).collect()[0]
+    assert half.points == len(rows)
+    assert abs(half.mean_silhouette - exact_mean) <= max(0.05 * abs(exact_mean), 0.01)
 
 
 def test_resume_gives_the_uninterrupted_result(spark, sf_dir, tmp_path):
