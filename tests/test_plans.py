@@ -1,4 +1,5 @@
-"""Plan checks: no row-at-a-time Python, no nested-loop or cartesian joins, filters reach scans."""
+"""Plan checks: no row-at-a-time Python, no nested-loop or cartesian joins, filters reach scans,
+and no table rows funnelled into one task."""
 
 from __future__ import annotations
 
@@ -34,3 +35,14 @@ def test_nationality_filter_and_columns_reach_the_scan(spark, sf_dir):
     plan = _plan(social.nationality_members(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(nationality), EqualTo(nationality,Aravian)]" in plan
     assert "ReadSchema: struct<name:string,nationality:string,hobby:string>" in plan
+
+
+@pytest.mark.parametrize("query", QUERIES + [proximity.every_nth_person],
+                         ids=[q.__name__ for q in QUERIES] + ["every_nth_person"])
+def test_only_aggregated_rows_reach_a_single_task(spark, sf_dir, query):
+    """Global totals and prefix sums run on one task, but only over rows already aggregated
+    (per block, per partition, or a partial total per task), never over table rows."""
+    lines = _plan(query(spark, sf_dir)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "HashAggregate" in lines[i + 1], lines[i + 1]
