@@ -87,23 +87,28 @@ def collect_centroids(centroids: DataFrame) -> Centroids:
     return sorted((int(r["cluster"]), float(r["x"]), float(r["y"])) for r in centroids.collect())
 
 
+def _centroid_array(centroids: Centroids):
+    """The centroids as one literal array of (cx, cy, c) structs, folded to a constant by the
+    optimizer, so the expression size does not grow with k."""
+    return F.array(*[F.struct(F.lit(float(cx)).alias("cx"), F.lit(float(cy)).alias("cy"),
+                              F.lit(int(c)).alias("c")) for c, cx, cy in centroids])
+
+
 def nearest_cluster(x, y, centroids: Centroids):
     """Column: number of the nearest centroid, lowest number on ties.
 
-    The centroids are one literal array; ``array_min`` over (squared distance, number) structs
-    picks the nearest, so there is no join and no shuffle.
+    ``array_min`` over (squared distance, number) structs of the centroid array picks the
+    nearest, so there is no join and no shuffle.
     """
-    lit_array = F.array(*[F.struct(F.lit(float(cx)).alias("cx"), F.lit(float(cy)).alias("cy"),
-                                   F.lit(int(c)).alias("c")) for c, cx, cy in centroids])
-    scored = F.transform(lit_array, lambda e: F.struct(
+    scored = F.transform(_centroid_array(centroids), lambda e: F.struct(
         squared_distance(x, y, e["cx"], e["cy"]).alias("d"), e["c"].alias("c")))
     return F.array_min(scored)["c"].cast("int")
 
 
 def nearest_squared_distance(x, y, centroids: Centroids):
     """Column: squared distance to the nearest centroid."""
-    distances = [squared_distance(x, y, F.lit(float(cx)), F.lit(float(cy))) for _, cx, cy in centroids]
-    return distances[0] if len(distances) == 1 else F.least(*distances)
+    return F.array_min(F.transform(_centroid_array(centroids),
+                                   lambda e: squared_distance(x, y, e["cx"], e["cy"])))
 
 
 def assign_nearest(points: DataFrame, centroids: Centroids) -> DataFrame:

@@ -133,3 +133,16 @@ def test_resume_gives_the_uninterrupted_result(spark, sf_dir, tmp_path):
     second, ran2 = plans.kmeans_durable(spark, points, str(tmp_path / "state"))
     assert ran1 == [1, 2, 3, 4, 5] and ran2 == [6, 7, 8, 9, 10]
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, straight.collect()))
+
+
+def test_many_centroids_assign_like_numpy(spark):
+    rng = np.random.default_rng(11)
+    xy = rng.integers(0, 1000, size=(2000, 2)).astype(float)
+    pts = _points(spark, [(i + 1, float(x), float(y)) for i, (x, y) in enumerate(xy)])
+    cents = [(c, float(x), float(y)) for c, (x, y) in enumerate(rng.integers(0, 1000, size=(300, 2)))]
+    got = {r.point_id: r.cluster for r in km.assign_nearest(pts, cents).collect()}
+    cxy = np.array([(x, y) for _, x, y in cents])
+    d = ((xy[:, None, :] - cxy[None, :, :]) ** 2).sum(-1)
+    assert got == {i + 1: int(np.argmin(row)) for i, row in enumerate(d)}
+    cost = km.cost(pts, cents)
+    assert cost == pytest.approx(float(d.min(axis=1).sum()), rel=1e-12)
