@@ -20,6 +20,9 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Coalesce shuffle partitions up to the advisory size rather than keeping many small tasks
+    # for parallelism: fewer, fuller tasks use a shared cluster better.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     # Streaming state (per-key counts, seen visit ids) lives in RocksDB on local disk with
