@@ -92,7 +92,11 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("generate", help="write synthetic tables")
     p.add_argument("family", choices=["social", "shop", "points", "people"])
     p.add_argument("output")
-    p.add_argument("--n", type=int, default=None)
+    p.add_argument("--n", type=int, default=None,
+                   help="rows: profiles (social), customers (shop), points or people")
+    p.add_argument("--friendships", type=int, default=20_000_000, help="friendship rows (social)")
+    p.add_argument("--visits", type=int, default=10_000_000, help="access-log rows (social)")
+    p.add_argument("--per-customer", type=int, default=100, help="purchases per customer (shop)")
     p.add_argument("--seed", type=int, default=0)
     p.add_argument("--infected-rate", type=float, default=None)
 
@@ -119,9 +123,11 @@ def main(argv: list[str] | None = None) -> None:
         clustering.kmeans_label_job(spark, args.input, args.output, args.k, args.max_rounds, args.threshold, args.seed)
     elif args.job == "generate":
         if args.family == "social":
-            synthetic.write_social_tables(spark, args.output, seed=args.seed)
+            synthetic.write_social_tables(spark, args.output, profiles=args.n or 200_000,
+                                          friendships=args.friendships, visits=args.visits, seed=args.seed)
         elif args.family == "shop":
-            synthetic.write_shop_tables(spark, args.output, seed=args.seed)
+            synthetic.write_shop_tables(spark, args.output, customers=args.n or 50_000,
+                                        per_customer=args.per_customer, seed=args.seed)
         elif args.family == "points":
             synthetic.write_points(spark, args.output, n=args.n or 5_000, seed=args.seed)
         else:

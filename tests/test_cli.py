@@ -37,3 +37,12 @@ def test_generated_points_feed_the_kmeans_command(spark, tmp_path):
     got = sorted(tuple(float(v) for v in line.split(",")) for line in _lines(centroids_dir))
     assert got == sorted((float(c), x, y, float(n)) for c, x, y, n in run.final)
     assert clustering.load_points(spark, points_dir).count() == 600
+
+
+def test_generated_social_text_feeds_the_social_command(spark, tmp_path):
+    tables, reports = str(tmp_path / "social"), str(tmp_path / "reports")
+    main(OPTIONS + ["generate", "social", tables, "--n", "300", "--friendships", "2000", "--visits", "3000"])
+    main(OPTIONS + ["social-reports", f"{tables}/profiles", f"{tables}/friendships", f"{tables}/access_log", reports])
+    assert len(_lines(f"{reports}/nationality_counts_report")) > 0
+    activity = _lines(f"{reports}/visitor_activity_report")
+    assert sum(int(line.split(",")[1]) for line in activity) == 3000
