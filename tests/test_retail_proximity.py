@@ -132,3 +132,19 @@ def test_median_with_a_hot_repeated_value(spark):
         if v is not None:
             groups.setdefault(g, []).append(v)
     assert got == {g: statistics.median(vs) for g, vs in groups.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_approx_spend_keeps_exact_bounds_and_a_middle_median(spark, folder, request):
+    purchases = load_table(spark, request.getfixturevalue(folder), "purchases")
+    groups = {}
+    for r in purchases.where("trans_total <= 600 AND trans_total IS NOT NULL").select("item_num", "trans_total").collect():
+        groups.setdefault(r.item_num, []).append(r.trans_total)
+    got = {r.item_num: r for r in retail.approx_spend_by_item_count(purchases).collect()}
+    assert got.keys() == groups.keys()
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = got[key]
+        assert (row.min_total, row.max_total) == (values[0], values[-1])
+        assert values[(n - 1) // 2] <= row.median_total <= values[n // 2]

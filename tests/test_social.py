@@ -108,3 +108,14 @@ def test_late_visits_with_a_hot_id(spark):
     for block_size in (1 << 20, 2, 3):
         got = {tuple(r) for r in social.late_visits(log, block_size=block_size).collect()}
         assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_approx_activity_keeps_exact_totals_and_close_distinct_counts(spark, folder, request):
+    visits = load_table(spark, request.getfixturevalue(folder), "access_log")
+    exact = {r.id: (r.total_accesses, r.distinct_pages) for r in social.user_activity(visits).collect()}
+    approx = {r.id: (r.total_accesses, r.distinct_pages) for r in social.approx_user_activity(visits).collect()}
+    assert approx.keys() == exact.keys()
+    for key, (total, distinct) in exact.items():
+        assert approx[key][0] == total
+        assert abs(approx[key][1] - distinct) <= max(1, 0.05 * distinct)
