@@ -146,3 +146,48 @@ def test_many_centroids_assign_like_numpy(spark):
     assert got == {i + 1: int(np.argmin(row)) for i, row in enumerate(d)}
     cost = km.cost(pts, cents)
     assert cost == pytest.approx(float(d.min(axis=1).sum()), rel=1e-12)
+
+
+def _numpy_converge(xy, init, max_rounds, threshold):
+    """Rounds until no centroid moves more than the threshold on either axis."""
+    cents = np.array([[x, y] for _, x, y in init], float)
+    for used in range(1, max_rounds + 1):
+        (new, sizes), = _numpy_kmeans(xy, [(c, x, y) for c, (x, y) in enumerate(cents)], 1)
+        moved = np.abs(new - cents).max()
+        cents = new
+        if moved <= threshold:
+            return cents, sizes, used, True
+    return cents, sizes, max_rounds, False
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_table_jobs_match_numpy_lloyd(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    points = load_table(spark, base, "points")
+    valid_rows = km.valid_points(points).collect()
+    xy = np.array([(r.x, r.y) for r in valid_rows], float)
+    init = km.collect_centroids(km.seed_centroids(points, 5, 0))
+    cents, sizes, used, converged = _numpy_converge(xy, init, 20, 50)
+
+    final = sorted(plans.kmeans_until_converged(spark, base).collect(), key=lambda r: r.cluster)
+    assert [r.size for r in final] == sizes
+    assert np.allclose([[r.x, r.y] for r in final], cents)
+    assert all(r.rounds == used and r.converged == converged for r in final)
+
+    labels = plans.kmeans_labelled_points(spark, base).collect()
+    assert len(labels) == len(valid_rows)
+    nearest = ((np.array([(r.x, r.y) for r in labels])[:, None, :] - cents[None, :, :]) ** 2).sum(-1).argmin(1)
+    assert [r.label for r in labels] == [f"C{c}" for c in nearest]
+
+    costs = [r.cost for r in plans.kmeans_cost_by_round(spark, base).orderBy("round").collect()]
+    history = _numpy_kmeans(xy, init, 10)
+    want = [float(((xy[:, None, :] - c[None, :, :]) ** 2).sum(-1).min(1).sum()) for c, _ in history]
+    assert costs == pytest.approx(want, rel=1e-9)
+
+    sweep = {r.k: r for r in plans.kmeans_k_sweep(spark, base).collect()}
+    order = km.collect_centroids(km.seed_centroids(points, 8, 0))
+    for k in range(2, 9):
+        c_k, _, used_k, conv_k = _numpy_converge(xy, order[:k], 20, 50)
+        assert (sweep[k].rounds, sweep[k].converged) == (used_k, conv_k)
+        assert sweep[k].cost == pytest.approx(float(((xy[:, None, :] - c_k[None, :, :]) ** 2).sum(-1).min(1).sum()),
+                                              rel=1e-9)
