@@ -51,3 +51,19 @@ def test_models_recover_a_planted_signal(spark):
     for r in metrics.collect():
         assert r.r2 > 0.9, r
         assert r.mae <= r.rmse + 1e-9
+
+
+def test_table_models_predict_exactly_the_held_out_rows(spark, sf_dir):
+    from kestrel.plans import regression as jobs
+
+    split = {r.trans_id: r.split for r in jobs.train_test_split_by_key(spark, sf_dir).collect()}
+    held_out = {t for t, side in split.items() if side == "test"}
+    totals = {r.trans_id: r.trans_total for r in load_table(spark, sf_dir, "purchases").collect()}
+    for build in (jobs.linear_regression_model, jobs.tree_regression_model, jobs.gbt_regression_model):
+        rows = build(spark, sf_dir).collect()
+        assert {r.trans_id for r in rows} == held_out
+        assert all(r.label == totals[r.trans_id] and math.isfinite(r.prediction) for r in rows)
+    for job in (jobs.purchase_total_regression, jobs.purchase_total_random_split):
+        metrics = {r.model: r for r in job(spark, sf_dir).collect()}
+        assert set(metrics) == {"linear", "tree", "gbt"}
+        assert all(math.isfinite(m.rmse) and math.isfinite(m.mae) and m.rmse >= m.mae for m in metrics.values())
