@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,14 +77,21 @@ def kmeans_cost_by_round(spark: SparkSession, tables_dir: str, k: int = 5, round
 
 
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 9), max_rounds: int = 20,
-                   threshold: float = 50, seed: int = 0) -> DataFrame:
-    """Converging k-means for each k; seeds for k are the first k of the seed order."""
+                   threshold: float = 50, seed: int = 0, parallel: int = 4) -> DataFrame:
+    """Converging k-means for each k; seeds for k are the first k of the seed order.
+
+    The runs are independent, so up to ``parallel`` of them are driven at once; each round is a
+    short job, and overlapping the runs keeps the cluster busy between one run's rounds.
+    """
     points = _points(spark, tables_dir)
     order = km.collect_centroids(km.seed_centroids(points, max(ks), seed))
-    rows = []
-    for k in ks:
+
+    def sweep(k: int) -> tuple[int, int, bool, float]:
         run = km.kmeans(points, k, max_rounds=max_rounds, threshold=threshold, init=order[:k])
-        rows.append((k, run.rounds_used, run.converged, km.cost(points, run.centroids())))
+        return k, run.rounds_used, run.converged, km.cost(points, run.centroids())
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(sweep, ks))
     return spark.createDataFrame(rows, "k INT, rounds INT, converged BOOLEAN, cost DOUBLE")
 
 
