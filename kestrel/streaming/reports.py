@@ -1,9 +1,10 @@
 """Streaming report definitions: each takes a streaming DataFrame and returns the streaming
 result, plus a reader that turns the stored result into the report's rows.
 
-None of these uses a watermark to drop data: a late visit still updates its page, visitor or
-window, as the reports require. State is per key (page, visitor, visitor-page pair, page-window),
-so it grows with the number of keys, which is the size of the result itself.
+The aggregating reports use no watermark: a late visit still updates its page, visitor or window,
+as the reports require. Their state is per key (page, visitor, visitor-page pair, page-window), so
+it grows with the number of keys, which is the size of the result itself. Only the re-delivery
+dedup uses a watermark, on arrival order, so it can forget ids far behind the newest one.
 """
 
 from __future__ import annotations
