@@ -32,10 +32,10 @@ def close_contacts(people: DataFrame, infected: DataFrame, radius: float = 6, sa
                    dedupe_infected: bool = True, dedupe_people: bool = True) -> DataFrame:
     """Every (person, infected person) pair with squared distance <= radius^2 and different ids.
 
-    Repeated rows on either side give no extra pairs. A caller whose next step groups by person
-    and infected id (as the streamed alerts do) passes ``dedupe_infected=False`` and
-    ``dedupe_people=False``: the grouping absorbs the repeats, and a static people table is not
-    shuffled again for every micro-batch. -> id, x, y, name, age, infected_id
+    Repeated rows on either side give no extra pairs. The streamed alerts pass
+    ``dedupe_infected=False`` (their running aggregation absorbs repeated reports) and
+    ``dedupe_people=False`` with a people table staged once without copies, so the static side is
+    not shuffled again for every micro-batch. -> id, x, y, name, age, infected_id
     """
     cell = float(radius) if radius > 0 else 1.0
     persons = people.select(*PERSON_COLUMNS)
@@ -73,10 +73,10 @@ FROM people p JOIN infected i
 def people_at_risk(people: DataFrame, infected: DataFrame, radius: float = 6, salt_buckets: int = 1) -> DataFrame:
     """Each person in ``close_contacts`` once, with the smallest infected id as witness.
 
-    The grouping by person absorbs repeated rows on both sides, so neither side is deduplicated
-    (one shuffle fewer per side).
+    Both sides are deduplicated before the join (copies combine inside each map task), so a row
+    copied many times never multiplies the join output.
     """
-    pairs = close_contacts(people, infected, radius, salt_buckets, dedupe_infected=False, dedupe_people=False)
+    pairs = close_contacts(people, infected, radius, salt_buckets)
     return pairs.groupBy(*PERSON_COLUMNS).agg(F.min("infected_id").alias("infected_id"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import proximity
+from kestrel.session import scratch_path
 from kestrel.streaming.core import read_latest
 
 
@@ -80,12 +81,24 @@ def dedup_visits(visits: DataFrame, max_delay_rows: int = 1_000_000) -> DataFram
     return with_ids.unionByName(visits.where(F.col("access_id").isNull()))
 
 
+def staged_people(spark: SparkSession, people: DataFrame) -> DataFrame:
+    """The people table without copies, written once under the checkpoint folder and read back.
+
+    A stream-static join re-runs the static side's plan for every micro-batch; staging the
+    deduplicated table first means each batch only scans it (no shuffle), and a row copied many
+    times cannot multiply the join output.
+    """
+    path = scratch_path(spark, "people-staged")
+    people.select(*proximity.PERSON_COLUMNS).distinct().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def exposure_alerts(infected: DataFrame, people: DataFrame, radius: float = 6) -> DataFrame:
     """People within the radius of any reported infected person, with the smallest such id.
 
-    The streamed reports join the fixed people table on grid cells (a stream-static join; the
-    small micro-batch side is broadcast, so the people table is scanned but not shuffled); the
-    running minimum per person absorbs repeated reports and repeated people rows.
+    ``people`` should come from ``staged_people``. The streamed reports join it on grid cells (a
+    stream-static join; the small micro-batch side is broadcast, so the people table is scanned
+    but not shuffled); the running minimum per person absorbs repeated reports.
     -> id, x, y, name, age, infected_id
     """
     pairs = proximity.close_contacts(people, infected, radius, dedupe_infected=False, dedupe_people=False)

@@ -80,3 +80,23 @@ def test_ingest_restart_keeps_the_bag(spark, tmp_path):
     _land(spark, source, VISITS[4:])
     core.run_append(core.file_stream(spark, source, ACCESS_LOG), table, checkpoint)
     assert _rows(spark.read.schema(ACCESS_LOG).parquet(table)) == _rows(spark.createDataFrame(VISITS, ACCESS_LOG))
+
+
+def test_exposure_alerts_match_batch_with_copied_people_and_reports(spark, tmp_path):
+    from kestrel.operators import proximity
+    from kestrel.sources.schemas import INFECTED, PEOPLE
+
+    # Made-up people: "b" is copied three times, "e" is far from everyone.
+    people_rows = [("a", 10, 10, "A", 30, "yes"), ("b", 14, 10, "B", 40, "no"), ("b", 14, 10, "B", 40, "no"),
+                   ("b", 14, 10, "B", 40, "no"), ("c", 10, 15, "C", 50, "no"), ("d", 20, 20, "D", 60, "yes"),
+                   ("e", 90, 90, "E", 70, "no")]
+    people = spark.createDataFrame(people_rows, PEOPLE)
+    reports_rows = [("a", 10, 10, "A", 30), ("d", 20, 20, "D", 60), ("a", 10, 10, "A", 30)]
+    source, result, checkpoint = (str(tmp_path / p) for p in ("src", "res", "chk"))
+    staged = reports.staged_people(spark, people)
+    for row in reports_rows:
+        spark.createDataFrame([row], INFECTED).coalesce(1).write.mode("append").parquet(source)
+    core.run_update(reports.exposure_alerts(core.file_stream(spark, source, INFECTED), staged), result, checkpoint)
+    batch = proximity.people_at_risk(people, spark.createDataFrame(reports_rows, INFECTED))
+    assert _rows(reports.read_exposure_alerts(spark, result).select(*batch.columns)) == _rows(batch)
+    assert staged.count() == 5
