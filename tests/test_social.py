@@ -119,3 +119,14 @@ def test_approx_activity_keeps_exact_totals_and_close_distinct_counts(spark, fol
     for key, (total, distinct) in exact.items():
         assert approx[key][0] == total
         assert abs(approx[key][1] - distinct) <= max(1, 0.05 * distinct)
+
+
+def test_heavy_hitters_with_a_page_holding_a_third_of_visits(spark):
+    # Made-up log: page 1 takes 400 of 1,200 visits, page 2 exactly 1 %, the rest are spread thin.
+    rows = [(i, i % 50, 1, "glance", i) for i in range(400)]
+    rows += [(400 + i, 7, 2, "glance", i) for i in range(12)]
+    rows += [(412 + i, i % 30, 100 + i % 788, "read", i) for i in range(788)]
+    log = spark.createDataFrame(rows, "access_id BIGINT, by_who BIGINT, what_page BIGINT, access_type STRING, "
+                                      "access_time BIGINT").repartition(6)
+    got = {r.page_id: r.visit_count for r in social.heavy_hitter_pages(log).collect()}
+    assert got == {1: 400, 2: 12}
