@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kestrel.functions import floor_div
+from kestrel.session import checkpoint_root
 
 
 # ---------------------------------------------------------------------------------------------
@@ -398,23 +398,29 @@ SELECT DISTINCT access_id, by_who, what_page, access_type, access_time FROM acce
 """
 
 
-def late_visits(access_log: DataFrame, limit: int = 100000, block_size: int = 1 << 20) -> DataFrame:
+def late_visits(access_log: DataFrame, limit: int = 100000, blocks: int | None = None) -> DataFrame:
     """Visits whose time is more than ``limit`` behind the largest time seen earlier in arrival
     (access_id) order. -> access_id, by_who, what_page, access_time, lateness
 
     The largest earlier time depends only on the id, so the log is first combined to one row per
     id (its smallest and largest time; repeats of a hot id collapse inside each map task). A
-    running maximum over all ids would need one ordered partition, so ids are cut into blocks of
-    ``block_size``: each block's maximum, a prefix maximum over the block table (one row per
-    block), then a window inside each block over at most ``block_size`` distinct ids. Only ids
-    with at least one late row are joined back to the rows; adaptive execution broadcasts that
-    table when its measured size allows, and splits a hot id's rows otherwise.
+    running maximum over all ids would need one ordered partition, so the ids are range-partitioned
+    into ``blocks`` contiguous runs (default: the shuffle partition count), balanced by sampling
+    whatever the spacing of the id values, and checkpointed so the runs stay fixed. Each block's
+    maximum, a prefix maximum over the block table (one row per block), then a window inside each
+    block give every id its earlier maximum. Only ids with at least one late row are joined back to
+    the rows; adaptive execution broadcasts that table when its measured size allows, and splits a
+    hot id's rows otherwise.
     """
+    spark = access_log.sparkSession
+    checkpoint_root(spark)
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (access_log.where(F.col("access_id").isNotNull())
             .select("access_id", "by_who", "what_page", "access_time"))
     per_id = (rows.groupBy("access_id")
               .agg(F.min("access_time").alias("id_min"), F.max("access_time").alias("id_max"))
-              .withColumn("block", floor_div(F.col("access_id"), block_size)))
+              .repartitionByRange(n, "access_id").checkpoint(eager=True)
+              .withColumn("block", F.spark_partition_id()))
     block_max = per_id.groupBy("block").agg(F.max("id_max").alias("block_max"))
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("block", F.max("block_max").over(before).alias("prior_max"))

@@ -41,7 +41,7 @@ CASES = [
      social.FRIEND_PAGE_VISIT_SHARE_SQL, False),
     ("dedup", lambda t: social.access_log_dedup(t["access_log"]), social.ACCESS_LOG_DEDUP_SQL, False),
     ("late_visits", lambda t: social.late_visits(t["access_log"]), social.LATE_VISIT_AUDIT_SQL, False),
-    ("late_visits_small_blocks", lambda t: social.late_visits(t["access_log"], block_size=997),
+    ("late_visits_many_blocks", lambda t: social.late_visits(t["access_log"], blocks=97),
      social.LATE_VISIT_AUDIT_SQL, False),
 ]
 
@@ -105,8 +105,8 @@ def test_late_visits_with_a_hot_id(spark):
         earlier = [o[4] for o in ids if o[0] < r[0]]
         if earlier and max(earlier) - r[4] > 100_000:
             expected.add((r[0], r[1], r[2], r[4], max(earlier) - r[4]))
-    for block_size in (1 << 20, 2, 3):
-        got = {tuple(r) for r in social.late_visits(log, block_size=block_size).collect()}
+    for blocks in (1, 2, 3, 5):
+        got = {tuple(r) for r in social.late_visits(log, blocks=blocks).collect()}
         assert got == expected
 
 
@@ -130,3 +130,21 @@ def test_heavy_hitters_with_a_page_holding_a_third_of_visits(spark):
                                       "access_time BIGINT").repartition(6)
     got = {r.page_id: r.visit_count for r in social.heavy_hitter_pages(log).collect()}
     assert got == {1: 400, 2: 12}
+
+
+def test_late_visits_with_sparse_ids(spark):
+    import random
+    rng = random.Random(9)
+    # Made-up log with ids spread over the whole 63-bit range (arrival order is id order).
+    ids = sorted(rng.sample(range(1, 2**62), 300))
+    rows = [(a, a % 7, a % 5, "glance", rng.randrange(0, 1_000_000)) for a in ids]
+    log = spark.createDataFrame(rows, "access_id BIGINT, by_who BIGINT, what_page BIGINT, access_type STRING, "
+                                      "access_time BIGINT").repartition(4)
+    expected = set()
+    best = None
+    for a, who, page, _, t in rows:
+        if best is not None and best - t > 100_000:
+            expected.add((a, who, page, t, best - t))
+        best = t if best is None else max(best, t)
+    for blocks in (1, 6):
+        assert {tuple(r) for r in social.late_visits(log, blocks=blocks).collect()} == expected
