@@ -9,9 +9,10 @@ its blocks are used up.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm.running import running_before
 from kestrel.llm.text import read_table, text_or_empty, word_count
 from kestrel.session import scratch_path
 
@@ -98,7 +99,7 @@ def schedule(plan: DataFrame, slots: int, block_words: int = BLOCK_WORDS) -> Dat
         .where((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
         .select("id", "source", F.floor(F.col("id") / CHUNK_ROWS).alias("chunk"))
     )
-    ranked = _running(placed.withColumn("one", F.lit(1)), "one", [F.col("id")]).select("id", "source", "before")
+    ranked = running_before(placed.withColumn("one", F.lit(1)), "source", "one", [F.col("id")]).select("id", "source", "before")
     served = placed.groupBy("source").agg(F.count(F.lit(1)).alias("served"))
     matched = F.col("p.source").eqNullSafe(F.col("o.source"))
     missing = (
@@ -120,23 +121,6 @@ def schedule(plan: DataFrame, slots: int, block_words: int = BLOCK_WORDS) -> Dat
     )
 
 
-def _running(rows: DataFrame, amount: str, order: list[Column]) -> DataFrame:
-    """Add ``before``: the sum of ``amount`` over a source's earlier rows, chunk by chunk.
-
-    No task sorts a whole source: rows are summed inside (source, chunk), and only one row per chunk
-    takes part in the running sum over a source.
-    """
-    inside = Window.partitionBy("source", "chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    over = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("source", "chunk").agg(F.sum(amount).alias("amount")).select(
-        F.col("source").alias("in_source"), F.col("chunk").alias("in_chunk"),
-        F.coalesce(F.sum("amount").over(over), F.lit(0)).alias("base"),
-    )
-    return rows.withColumn("offset", F.coalesce(F.sum(amount).over(inside), F.lit(0))).join(
-        starts, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("chunk") == F.col("in_chunk"))
-    ).withColumn("before", F.col("base") + F.col("offset")).drop("in_source", "in_chunk", "base", "offset")
-
-
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                 block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Plan the mix of ``docs`` (doc_id, source, text) and return (sizes, targets, pieces).
@@ -158,8 +142,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     counted = plan.agg(F.sum("slots")).first()[0] or 0
     chunks = max(1, sizes.count() // CHUNK_ROWS)
     shuffled = F.xxhash64("doc_id", F.lit("mix"))
-    laid = _running(
-        sizes.where("size > 0").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks))), "size",
+    laid = running_before(
+        sizes.where("size > 0").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks))), "source", "size",
         [shuffled, F.col("doc_id"), F.col("row")],
     )
     end = F.col("before") + F.col("size")
