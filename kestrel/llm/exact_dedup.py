@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import read_table, text_or_empty
+from kestrel.llm.text import read_table, row_key, text_or_empty
 
 SALTS = 16
 
@@ -18,7 +18,8 @@ SALTS = 16
 def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): which row its text keeps, and how many share the text.
 
-    Returns doc_id, keep_id (largest doc_id of the equal texts), group_size, kept, text_sha256. A null text
+    Returns doc_id, keep_id (largest doc_id of the equal texts), group_size, kept, text_sha256 and row, a hash
+    of doc_id and text by which ``docs`` can be filtered. A null text
     counts as empty. Rows that repeat a doc_id count one by one in group_size; a null doc_id never wins
     over another id. An empty table gives an empty result; other columns of ``docs`` are ignored.
     """
@@ -34,18 +35,19 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
         .select("digest", "keep_id", "group_size")
     )
-    return rows.select("doc_id", digest).join(groups, "digest").select(
+    return rows.select("doc_id", digest, row_key().alias("row")).join(groups, "digest").select(
         "doc_id",
         "keep_id",
         "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "row",
     )
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The copies of every document: the row with the largest doc_id stays."""
-    return exact_duplicates(read_table(spark, tables_dir, "documents"))
+    return exact_duplicates(read_table(spark, tables_dir, "documents")).drop("row")
 
 
 EXACT_DUPLICATES_SQL = """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.running import running_before
-from kestrel.llm.text import read_table, text_or_empty, word_count
+from kestrel.llm.text import WORD, read_table, row_key, text_or_empty, word_count
 from kestrel.session import scratch_path
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -125,7 +125,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
                 block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Plan the mix of ``docs`` (doc_id, source, text) and return (sizes, targets, pieces).
 
-    ``sizes`` has one row per input row (row, doc_id, source, size), ``targets`` one per source, and
+    ``sizes`` has one row per input row (row, document, doc_id, source, size; document hashes doc_id and text), ``targets`` one per source, and
     ``pieces`` one per piece of a document that a slot takes: position (order in the mix), row, first
     (its first word, from 0) and words. A null text has no words; a document without words is in no
     piece. Null is a source of its own. Repeated rows are documents of their own. Sizes are written once
@@ -134,7 +134,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     spark = docs.sparkSession
     path = scratch_path(spark, "mix-sizes")
     docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count(text_or_empty()).alias("size")
+        F.monotonically_increasing_id().alias("row"), row_key().alias("document"), "doc_id", "source", word_count(text_or_empty()).alias("size")
     ).write.parquet(path)
     sizes = spark.read.parquet(path)
     targets = source_targets(sizes, weights, max_repeats)
@@ -165,16 +165,32 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
 
 
 def mixed_words(docs: DataFrame, **options) -> DataFrame:
-    """Words that the mix takes from each document: doc_id, size, source_size, target, taken."""
+    """Words that the mix takes from each document: doc_id, size, source_size, target, taken, document."""
     sizes, targets, pieces = mix_sources(docs, **options)
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     return (
         sizes.join(taken, "row", "left").alias("d")
         .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "document")
     )
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the mix uses every document's words."""
-    return mixed_words(read_table(spark, tables_dir, "documents"))
+    return mixed_words(read_table(spark, tables_dir, "documents")).drop("document")
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mix uses them: each as many times as it is taken, with its columns.
+
+    The last time may take only the first words of a document, joined by one space; at most one document
+    of each source is cut. Documents that the mix does not take are left out.
+    """
+    taken = mixed_words(docs, **options).groupBy("document").agg(F.sum("taken").alias("taken"), F.first("size").alias("size")).where("taken > 0")
+    whole, rest = F.expr("taken div size"), F.col("taken") % F.col("size")
+    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), rest.cast("int")), " ")
+    uses = F.concat(F.array_repeat(F.lit(True), whole.cast("int")), F.array_repeat(F.lit(False), F.when(rest > 0, 1).otherwise(0)))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text", row_key().alias("document")).join(taken, "document").dropDuplicates(["document"])
+    used = rows.select("doc", F.explode(uses).alias("whole"), F.when(rest > 0, part).alias("part"))
+    text = F.when(F.col("whole"), F.col("doc.text")).otherwise(F.col("part"))
+    return used.select(*((text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns))

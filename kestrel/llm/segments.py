@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import text_or_empty
+from kestrel.llm.text import row_key, text_or_empty
 from kestrel.session import scratch_path
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -245,10 +245,9 @@ def covered_units(runs: list[dict] | None, n: int, width: int) -> np.ndarray:
 def with_rows(docs: DataFrame) -> DataFrame:
     """``docs`` as row, doc_id, text, with null texts as empty ones.
 
-    ``row`` is a hash of doc_id and text, so it names a document even where ids are null or repeat.
-    Identical rows share it; each of them still counts as an occurrence of its windows.
+    Identical rows share their ``row``; each of them still counts as an occurrence of its windows.
     """
-    return docs.select(F.xxhash64("doc_id", text_or_empty()).alias("row"), "doc_id", text_or_empty().alias("text"))
+    return docs.select(row_key().alias("row"), "doc_id", text_or_empty().alias("text"))
 
 
 def without_repeats(docs: DataFrame, units: Units, count_bucket: Callable, report: Callable, columns: str) -> DataFrame:

@@ -19,6 +19,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def row_key() -> Column:
+    """A hash of doc_id and text: names a document even where ids are null or repeat."""
+    return F.xxhash64("doc_id", text_or_empty())
+
+
 def word_count(text: Column) -> Column:
     """Words in a text: one mark is kept for each word, then the marks are counted."""
     return F.length(F.regexp_replace(text, WORD + r"[\x20\x09-\x0D]*|^[\x20\x09-\x0D]+(?=[^\x20\x09-\x0D])", "x")).cast("long")
