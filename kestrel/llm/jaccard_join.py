@@ -5,8 +5,12 @@ worth counting come from min-hash bands. The shingles' global order, by hash, is
 fragment's share of a pair's overlap is counted apart, and the shares are added up per pair. A document's
 shingles and a popular partner's work are thereby spread over as many tasks as there are fragments.
 
-Large groups of near copies are not compared pair by pair. First every class is compared with the leaders
-of its bands, which already joins most of a group; only classes that are still apart are compared further.
+Large groups of near copies are not compared pair by pair. First every class is compared with one leader,
+the best connected class it shares bands with, which joins most of a group. Of the classes that are still
+apart, one whose shingles mostly occur nowhere else cannot reach the similarity with any other and is done.
+What is left is compared with the class of its bands that has the most shingles in common with others, which
+is the one closest to a group's original. Last, classes that are still apart are compared if they share one
+of their rarest shingles: two sets that agree in all but a few shingles cannot differ in all their rarest.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
@@ -81,10 +85,10 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch["text"]:
             hashes = shingle_hashes(text.as_py())
             cuts = np.searchsorted(hashes, [np.uint64(i * 2**64 // FRAGMENTS) for i in range(1, FRAGMENTS)])
-            found += [part.tobytes() for part in np.split(hashes, cuts)]
+            found += [part.view(np.int64) for part in np.split(hashes, cuts)]
         yield pa.RecordBatch.from_arrays(
             [batch["class"].take(pa.array(np.repeat(np.arange(len(batch)), FRAGMENTS))),
-             pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(batch))), pa.array(found, pa.binary())],
+             pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(batch))), pa.array(found, pa.list_(pa.int64()))],
             names=["class", "fragment", "hashes"],
         )
 
@@ -92,7 +96,7 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shared = [
-            len(np.intersect1d(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), assume_unique=True))
+            len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(), assume_unique=True))
             for x, y in zip(batch["hashes_a"], batch["hashes_b"])
         ]
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(shared, pa.int64())], names=["a", "b", "shared"])
@@ -120,6 +124,63 @@ def _saved(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _leaders(lists: DataFrame) -> DataFrame:
+    """The leader of each band: the class that meets the most others in all its bands."""
+    met = lists.groupBy("band").agg(F.count(F.lit(1)).alias("met"))
+    known = lists.join(met, "band").groupBy("class").agg(F.sum("met").alias("met"))
+    return lists.join(known, "class").groupBy("band").agg(F.max(F.struct("met", "class")).alias("most")).select(
+        "band", F.col("most.class").alias("leader")
+    )
+
+
+def _labelled(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows (band, class) with the component of each class; a class without links is its own."""
+    labels = connected_components(links).withColumnRenamed("node", "class")
+    return lists.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class"))
+
+
+def _still_apart(labelled: DataFrame) -> DataFrame:
+    """The rows (band, class, label) of bands whose classes are not all in one component."""
+    apart = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    return labelled.join(apart.select("band"), "band", "left_semi")
+
+
+def _within_reach(left: DataFrame, fragments: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Leave out classes that cannot be similar to any other class of ``left`` in the same band.
+
+    An overlap holds only shingles that both classes have. A class needs ``percent`` / (100 + ``percent``)
+    of both sizes in common; if it has fewer shingles that occur in another class at all, even with the
+    smallest class of the band, no partner can reach the limit.
+    """
+    open_classes = left.select("class").distinct()
+    alone = (
+        fragments.join(open_classes, "class", "left_semi").select("class", F.explode("hashes").alias("shingle"))
+        .groupBy("shingle").agg(F.min("class").alias("class"), F.count(F.lit(1)).alias("n")).where("n = 1")
+        .groupBy("class").agg(F.count(F.lit(1)).alias("alone"))
+    )
+    common = open_classes.join(classes, "class").join(alone, "class", "left").select(
+        "class", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common")
+    )
+    sized = _saved(left.join(common, "class"), "open-bands")
+    smallest = sized.groupBy("band").agg(F.min("n_shingles").alias("smallest"))
+    both = F.col("n_shingles") + F.greatest("smallest", F.col("n_shingles") * percent / 100)
+    needed = sized.join(smallest, "band").withColumn("need", F.ceil(both * percent / (100 + percent)))
+    return _still_apart(needed.where("common >= need").select("band", "class", "label", "common", "n_shingles", "need"))
+
+
+def _by_rarest_shingles(left: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Each class of ``left`` with its rarest shingles, as (band, class, label) with the shingle as band.
+
+    Of n shingles, of which a partner must have ``need``, the n - need + 1 rarest hold at least one that
+    the partner has among its own rarest.
+    """
+    known = left.groupBy("class").agg(F.min("need").alias("need"), F.first("n_shingles").alias("n"), F.first("label").alias("label"))
+    rows = fragments.join(known, "class").select("class", "label", "n", "need", F.explode("hashes").alias("band"))
+    counts = rows.groupBy("band").agg(F.count(F.lit(1)).alias("met"))
+    rank = F.row_number().over(Window.partitionBy("class").orderBy("met", "band"))
+    return rows.join(counts, "band").withColumn("rank", rank).where("rank <= n - need + 1 AND met > 1").select("band", "class", "label")
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group ``docs`` (doc_id, text) by links between similar shingle sets.
 
@@ -137,26 +198,26 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     shingled = described.where("n_shingles > 0")
     classes = _saved(shingled.groupBy("class").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles")), "shingle-classes")
     banded = shingled.join(classes.select("row"), "row", "left_semi").select("class", F.explode("bands").alias("band")).distinct()
-    crowded = shingled.select(F.explode("bands").alias("band"), "class").groupBy("band").agg(
-        F.min("class").alias("leader"), F.max("class").alias("last")
-    ).where("leader != last")
-    lists = _saved(banded.join(crowded.select("band", "leader"), "band"), "bands")
+    shared = shingled.select(F.explode("bands").alias("band"), "class").groupBy("band").agg(
+        F.min("class").alias("low"), F.max("class").alias("high")
+    ).where("low != high").select("band")
+    lists = _saved(banded.join(shared, "band"), "bands")
     wanted = lists.select("class").distinct().join(classes, "class").select("row", "class")
     fragments = _saved(
-        rows.join(wanted, "row").dropDuplicates(["row"]).select("doc_id", "text", "class").mapInArrow(_fragments, "class long, fragment int, hashes binary"),
+        rows.join(wanted, "row").dropDuplicates(["row"]).select("doc_id", "text", "class").mapInArrow(_fragments, "class long, fragment int, hashes array<long>"),
         "shingle-fragments",
     )
 
-    # Each class with the leader it shares most bands with, then whatever is still apart.
-    led = lists.where("class != leader").groupBy("class", "leader").count()
+    leaders = _leaders(lists)
+    led = lists.join(leaders, "band").where("class != leader").groupBy("class", "leader").count()
     best = led.groupBy("class").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
     links = _saved(similar_pairs(best.select(F.col("leader").alias("a"), F.col("class").alias("b")), fragments, classes, percent), "links")
-    labels = connected_components(links)
-    labelled = lists.join(labels.withColumnRenamed("node", "class"), "class", "left").select(
-        "band", "class", F.coalesce("label", "class").alias("label")
-    )
-    apart = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    left = labelled.join(apart.select("band"), "band", "left_semi")
+    left = _saved(_within_reach(_still_apart(_labelled(lists, links)), fragments, classes, percent), "open-bands")
+    nearest = left.groupBy("band").agg(F.max(F.struct("common", "class", "label")).alias("near")).select("band", "near")
+    second = left.join(nearest, "band").where("label != near.label").select(F.col("near.class").alias("a"), F.col("class").alias("b")).distinct()
+    links = links.union(_saved(similar_pairs(second, fragments, classes, percent), "links"))
+    left = _still_apart(_labelled(left.select("band", "class", "n_shingles", "need"), links))
+    left = _still_apart(_by_rarest_shingles(left, fragments))
     other = left.select("band", F.col("class").alias("b"), F.col("label").alias("label_b"))
     pairs = left.withColumnRenamed("class", "a").join(other, "band").where("a < b AND label != label_b").select("a", "b").distinct()
     links = links.union(_saved(similar_pairs(pairs, fragments, classes, percent), "links"))
