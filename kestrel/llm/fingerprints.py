@@ -69,7 +69,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", text_or_empty().alias("text"), F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))).alias("place"))
     shares = [i / buckets for i in range(1, buckets)]
-    bounds = rows.where("doc_id IS NOT NULL").select(F.percentile_approx("place", shares, 10 * buckets)).first()[0] or []
+    bounds = rows.where("doc_id IS NOT NULL").select(F.percentile_approx("place", shares, 10 * buckets)).first()[0] or [0.0]
     cuts = [float("-inf"), *sorted(set(bounds)), float("inf")]
     placed = Bucketizer(splits=cuts, inputCol="place", outputCol="bucket").transform(rows)
     # One row per bucket, so these windows and the broadcast are bounded by the number of buckets.

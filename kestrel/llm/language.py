@@ -116,7 +116,7 @@ def identify_languages(docs: DataFrame, languages: dict[str, list[float]]) -> Da
     that is null or has no letter is ``und`` with score 0, and so is every text if no language is known.
     """
     names = sorted(languages)
-    prototypes = np.array([languages[name] for name in names], np.float32).reshape(len(names), -1).T
+    prototypes = np.array([languages[name] for name in names], np.float32).reshape(len(names), -1 if names else 0).T
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         profiles = Profiles()

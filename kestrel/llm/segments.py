@@ -97,7 +97,8 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments_of(texts: list[bytes], units: Units) -> tuple[np.ndarray, ...]:
-    """The segments of some normalised texts: text, first window, windows, minimiser hash, start and end byte.
+    """The segments of some normalised texts: text, first window, windows, minimiser hash, start and
+    end byte, and how many units after the first window's start the minimiser lies.
 
     Bytes count from the start of the joined texts. Of equal hashes in a window the leftmost counts.
     """
@@ -107,7 +108,7 @@ def segments_of(texts: list[bytes], units: Units) -> tuple[np.ndarray, ...]:
     starts, ends = units.bounds(data)
     none = np.zeros(0, np.int64)
     if len(starts) < units.width:
-        return none, none, none, none, none, none
+        return (none,) * 7
     first_units = np.searchsorted(starts, text_starts)
     grams = SpanHashes(data)(starts[: len(starts) - units.gram + 1], ends[units.gram - 1 :])
     place_bits = np.uint64(len(grams).bit_length())
@@ -121,14 +122,14 @@ def segments_of(texts: list[bytes], units: Units) -> tuple[np.ndarray, ...]:
     # The windows of a text that run into the next one come last in it, so dropping them leaves runs whole.
     windows, owner, chosen, fresh = windows[inside], owner[inside], chosen[inside], fresh[inside]
     if not len(windows):
-        return none, none, none, none, none, none
+        return (none,) * 7
     fresh[0] = True
     begin = np.flatnonzero(fresh)
     count = np.diff(np.r_[begin, len(windows)])
     first = windows[begin]
     return (
         owner[begin], first - first_units[owner[begin]], count, grams[chosen[begin]].view(np.int64),
-        starts[first], ends[first + count + units.width - 2],
+        starts[first], ends[first + count + units.width - 2], chosen[begin] - first,
     )
 
 
@@ -155,13 +156,13 @@ def _minimisers(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.
 def _segments(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in text_blocks(batch, units):
-            owner, first, count, minimiser, start, end = segments_of(texts, units)
+            owner, first, count, minimiser, start, end, ahead = segments_of(texts, units)
             joined = (b" " if units.words else b"").join(texts)
             digests = [blake2b(joined[s:e], digest_size=16).digest() for s, e in zip(start.tolist(), end.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch["row"].take(pa.array(row + owner)), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32)),
-                 pa.array(minimiser), pa.array(digests, pa.binary())],
-                names=["row", "first", "windows", "minimiser", "digest"],
+                 pa.array(minimiser), pa.array(digests, pa.binary()), pa.array(ahead.astype(np.int32))],
+                names=["row", "first", "windows", "minimiser", "digest", "ahead"],
             )
 
 
@@ -173,15 +174,19 @@ def _strings(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.Rec
             data = units.normalise(text.as_py())
             starts, ends = units.bounds(np.frombuffer(data, np.uint8))
             for s in wanted.as_py():
-                step = units.run if s["crowded"] else s["windows"]
-                for skip in range(0, s["windows"], step):
-                    count = min(step, s["windows"] - skip)
-                    at = s["first"] + skip
-                    bucket = s["minimiser"]
+                skip = 0
+                while skip < s["windows"]:
+                    at, bucket, count = s["first"] + skip, s["minimiser"], s["windows"]
                     if s["crowded"]:
-                        shared = data[starts[at + count - 1] : ends[at + units.width - 1]]
+                        # Runs are counted from the minimiser, so equal windows fall in equal runs.
+                        distance = s["ahead"] - skip
+                        count = min(distance % units.run + 1, s["windows"] - skip)
+                        nearest = at + distance % units.run
+                        farthest = nearest - units.run + 1
+                        shared = data[starts[nearest] : ends[farthest + units.width - 1]]
                         bucket = int.from_bytes(blake2b(shared, digest_size=8).digest(), "little", signed=True)
                     out.append((bucket, s["digest"], skip, data[starts[at] : ends[at + count + units.width - 2]]))
+                    skip += count
         bucket, digest, skip, packed = zip(*out) if out else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
             [pa.array(bucket, pa.int64()), pa.array(digest, pa.binary()), pa.array(skip, pa.int32()), pa.array(packed, pa.binary())],
@@ -203,17 +208,18 @@ def repeated_windows(docs: DataFrame, units: Units, count_bucket: Callable) -> D
         .groupBy("minimiser").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("minimiser")
     )
     path = scratch_path(spark, "segments")
-    found_schema = "row long, first int, windows int, minimiser long, digest binary"
+    found_schema = "row long, first int, windows int, minimiser long, digest binary, ahead int"
     texts.mapInArrow(partial(_segments, units=units), found_schema).join(shared, "minimiser", "left_semi").write.parquet(path)
     found = spark.read.parquet(path)
     kinds = found.groupBy("minimiser", "digest").agg(
-        F.count(F.lit(1)).alias("n"), F.min("row").alias("row"), F.min_by("first", "row").alias("first"), F.min("windows").alias("windows")
+        F.count(F.lit(1)).alias("n"), F.min("row").alias("row"), F.min_by("first", "row").alias("first"), F.min("windows").alias("windows"),
+        F.min("ahead").alias("ahead"),
     )
     variants = kinds.groupBy("minimiser").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
     wanted = (
         kinds.join(variants, "minimiser")
         .groupBy("row")
-        .agg(F.collect_list(F.struct("minimiser", "digest", "first", "windows", (F.col("variants") > CROWDED).alias("crowded"))).alias("wanted"))
+        .agg(F.collect_list(F.struct("minimiser", "digest", "first", "windows", "ahead", (F.col("variants") > CROWDED).alias("crowded"))).alias("wanted"))
     )
     partly = (
         docs.join(wanted, "row")

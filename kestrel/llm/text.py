@@ -25,5 +25,5 @@ def row_key() -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """Words in a text: one mark is kept for each word, then the marks are counted."""
-    return F.length(F.regexp_replace(text, WORD + r"[\x20\x09-\x0D]*|^[\x20\x09-\x0D]+(?=[^\x20\x09-\x0D])", "x")).cast("long")
+    """Words in a text: each becomes one mark, the space between them goes, and the marks are counted."""
+    return F.length(F.translate(F.regexp_replace(text, WORD, "x"), " \t\n\x0b\f\r", "")).cast("long")
