@@ -67,16 +67,15 @@ def read_windowed_page_visits(spark: SparkSession, result_path: str) -> DataFram
     return read_latest(spark, result_path, ["what_page", "window_start"])
 
 
-def dedup_visits(visits: DataFrame, max_delay_rows: int = 1_000_000) -> DataFrame:
+def dedup_visits(visits: DataFrame, remember: str = "1 day") -> DataFrame:
     """Pass each visit id once; rows with a NULL id pass through untouched.
 
-    A re-delivery carries the same id and arrives soon after the first copy, so the arrival order
-    (the id) serves as event time and a watermark ``max_delay_rows`` ids behind the newest id
-    bounds the state: ids older than that are forgotten. Output is append-only.
+    Ids arrive in any order, so the watermark runs on the time of the batch, which never goes back: no
+    first delivery is ever late. An id is forgotten ``remember`` after it arrived, which bounds the state.
+    Output is append-only.
     """
-    arrival = F.timestamp_seconds(F.col("access_id"))
-    with_ids = (visits.where(F.col("access_id").isNotNull()).withColumn("_arrival", arrival)
-                .withWatermark("_arrival", f"{max_delay_rows} seconds")
+    with_ids = (visits.where(F.col("access_id").isNotNull()).withColumn("_arrival", F.current_timestamp())
+                .withWatermark("_arrival", remember)
                 .dropDuplicatesWithinWatermark(["access_id"]).drop("_arrival"))
     return with_ids.unionByName(visits.where(F.col("access_id").isNull()))
 

@@ -72,6 +72,15 @@ def test_dedup_passes_each_id_once_and_keeps_null_ids(spark, tmp_path):
     assert got == want
 
 
+def test_dedup_keeps_ids_that_arrive_far_out_of_order(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / p) for p in ("src", "tbl", "chk"))
+    for access_id in (5_000_000, 5_000_001, 7, 8, 7, 2**61):
+        _land(spark, source, [(access_id, 1, 2, "view", 3)])
+        core.run_append(reports.dedup_visits(core.file_stream(spark, source, ACCESS_LOG)), table, checkpoint)
+    got = sorted(r.access_id for r in spark.read.schema(ACCESS_LOG).parquet(table).collect())
+    assert got == [7, 8, 5_000_000, 5_000_001, 2**61]
+
+
 def test_ingest_restart_keeps_the_bag(spark, tmp_path):
     source, table, checkpoint = (str(tmp_path / p) for p in ("src", "tbl", "chk"))
     _land(spark, source, VISITS[:4])
