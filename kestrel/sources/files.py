@@ -20,14 +20,17 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
 
     Lenient: a field that does not parse is NULL, missing fields are NULL, extra fields are
     dropped and quote characters are ordinary data. Strict: the read fails on the first line that
-    has a bad field or the wrong number of fields. Empty fields are NULL; spaces are kept.
+    has a bad field or the wrong number of fields, whatever columns are selected from it. Empty fields
+    are NULL; spaces are kept.
     """
-    return (spark.read.schema(schema)
+    rows = (spark.read.schema(schema)
             .option("sep", sep)
             .option("header", False)
             .option("quote", "")
             .option("mode", "FAILFAST" if strict else "PERMISSIVE")
             .csv(path))
+    # Spark parses only the columns that are used. This condition always holds and uses all of them.
+    return rows.where(F.xxhash64(*rows.columns) >= F.lit(-2**63)) if strict else rows
 
 
 def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -31,6 +31,15 @@ def test_strict_read_fails_on_malformed_line(spark, tmp_path, line):
         files.read_delimited(spark, str(path), SCHEMA, strict=True).collect()
 
 
+@pytest.mark.parametrize("use", [lambda rows: rows.count(), lambda rows: rows.select("a").collect(),
+                                 lambda rows: rows.select("b").collect()])
+@pytest.mark.parametrize("line", ["2,b,seven", "2,b"])
+def test_strict_read_fails_whatever_is_selected(spark, tmp_path, line, use):
+    path = _write(tmp_path / "in.txt", f"1,a,7\n{line}\n")
+    with pytest.raises(Exception):
+        use(files.read_delimited(spark, str(path), SCHEMA, strict=True))
+
+
 def test_repeated_headers_are_all_dropped(spark, tmp_path):
     text = 'a,b,c\n1,"x, y",2\na,b,c\n3,z,\na,b,c\n'
     path = _write(tmp_path / "joined.csv", text)
