@@ -449,15 +449,15 @@ WHERE seen - access_time > 100000
 # Bounded-memory estimates for very large logs
 # ---------------------------------------------------------------------------------------------
 
-def approx_user_activity(access_log: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Visits (exact) and an HyperLogLog++ estimate of distinct pages per visitor.
+def approx_user_activity(access_log: DataFrame, log_buckets: int = 12) -> DataFrame:
+    """Visits (exact) and a HyperLogLog estimate of distinct pages per visitor.
 
-    Each visitor's sketch has a fixed size set by ``relative_error``, so a visitor with a huge
-    number of pages costs no more memory than any other. -> id, total_accesses, distinct_pages
+    A visitor's sketch grows with the pages seen, up to 2^``log_buckets`` buckets, so most visitors' stay
+    small and none grows without bound. The error is about 1.04 / sqrt(2^log_buckets). -> id, total_accesses, distinct_pages
     """
     return (access_log.groupBy(F.col("by_who").alias("id"))
             .agg(F.count(F.lit(1)).alias("total_accesses"),
-                 F.approx_count_distinct("what_page", relative_error).alias("distinct_pages")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("what_page", F.lit(log_buckets))).alias("distinct_pages")))
 
 
 def heavy_hitter_pages(access_log: DataFrame, share: float = 0.01) -> DataFrame:

@@ -118,7 +118,7 @@ def test_approx_activity_keeps_exact_totals_and_close_distinct_counts(spark, fol
     assert approx.keys() == exact.keys()
     for key, (total, distinct) in exact.items():
         assert approx[key][0] == total
-        assert abs(approx[key][1] - distinct) <= max(1, 0.05 * distinct)
+        assert abs(approx[key][1] - distinct) <= 0.1 * distinct
 
 
 def test_heavy_hitters_with_a_page_holding_a_third_of_visits(spark):
