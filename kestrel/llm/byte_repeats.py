@@ -22,7 +22,6 @@ from kestrel.llm.text import read_table
 
 WIDTH = 400
 GRAM = 32
-RUN = 32
 
 
 class SuffixLevels:
@@ -72,9 +71,7 @@ def scan_buckets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
         digests = [open_strings[s - first_open] for s in strings[begin].tolist()]
         open_strings, first_open = open_strings[before - first_open :], before
         return pa.RecordBatch.from_arrays(
-            [pa.array([d for d, _ in digests], pa.binary()),
-             pa.array((offsets[begin] + [skip for _, skip in digests]).astype(np.int32)),
-             pa.array((offsets[end] + [skip for _, skip in digests]).astype(np.int32))],
+            [pa.array(digests, pa.binary()), pa.array(offsets[begin].astype(np.int32)), pa.array(offsets[end].astype(np.int32))],
             names=["digest", "low", "high"],
         )
 
@@ -91,7 +88,7 @@ def scan_buckets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
             hashes = SpanHashes(np.frombuffer(b"".join(packed), np.uint8))(start, start + width)
             first = first_open + len(open_strings)
             levels.add(hashes, first + string, offset)
-            open_strings += zip(part["digest"].to_pylist(), part["skip"].to_pylist())
+            open_strings += part["digest"].to_pylist()
             buckets = part["bucket"].to_numpy()
             # The last bucket may go on in the next batch.
             if (buckets != buckets[-1]).any():
@@ -115,7 +112,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     fall inside a character). All occurrences go, the first included, and strings are judged on the input.
     A null text is empty. A text shorter than ``width`` is kept. Identical rows are occurrences of each other.
     """
-    units = Units(words=False, width=width, gram=min(GRAM, width), run=RUN)
+    units = Units(words=False, width=width, gram=min(GRAM, width))
     return without_repeats(
         docs, units, partial(scan_buckets, width=width), partial(report_bytes, width=width),
         "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",

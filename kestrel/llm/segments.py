@@ -11,7 +11,8 @@ The steps, each of which moves only what the one before it left over:
 2. Segments are counted by the 128-bit digest of their string. Of equal segments, all windows repeat, and
    one of them stands for all.
 3. Where one minimiser has several different segments, the strings of these travel to its bucket, in
-   which the caller's counting method compares their windows.
+   which the caller's counting method compares their windows. A minimiser with too many for one bucket
+   has its windows counted by digest instead, in a grouped count that no passage can crowd.
 4. The repeated windows are added up per document.
 """
 
@@ -33,19 +34,19 @@ from kestrel.session import scratch_path
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of text hashed at once in a task; a longer document is hashed on its own.
 BLOCK_BYTES = 1 << 21
-# Different segments of one minimiser that a bucket takes whole. Beyond that they are cut into runs of
-# windows, which go to buckets of their own by the text that the run's windows share.
+# Different segments of one minimiser that a bucket takes. Beyond that their windows are counted by digest.
 CROWDED = 20_000
+# Windows that a task hands on at once when it lists them one by one.
+LISTED_WINDOWS = 1 << 17
 
 
 @dataclass(frozen=True)
 class Units:
-    """How texts are cut: ``width`` units a window, ``gram`` units a minimiser, ``run`` windows a run."""
+    """How texts are cut: ``width`` units a window, ``gram`` units a minimiser."""
 
     words: bool
     width: int
     gram: int
-    run: int
 
     def normalise(self, text: str) -> bytes:
         """The bytes that are compared: words joined by single spaces, or the text as it is."""
@@ -97,8 +98,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments_of(texts: list[bytes], units: Units) -> tuple[np.ndarray, ...]:
-    """The segments of some normalised texts: text, first window, windows, minimiser hash, start and
-    end byte, and how many units after the first window's start the minimiser lies.
+    """The segments of some normalised texts: text, first window, windows, minimiser hash, start and end byte.
 
     Bytes count from the start of the joined texts. Of equal hashes in a window the leftmost counts.
     """
@@ -108,7 +108,7 @@ def segments_of(texts: list[bytes], units: Units) -> tuple[np.ndarray, ...]:
     starts, ends = units.bounds(data)
     none = np.zeros(0, np.int64)
     if len(starts) < units.width:
-        return (none,) * 7
+        return (none,) * 6
     first_units = np.searchsorted(starts, text_starts)
     grams = SpanHashes(data)(starts[: len(starts) - units.gram + 1], ends[units.gram - 1 :])
     place_bits = np.uint64(len(grams).bit_length())
@@ -122,14 +122,14 @@ def segments_of(texts: list[bytes], units: Units) -> tuple[np.ndarray, ...]:
     # The windows of a text that run into the next one come last in it, so dropping them leaves runs whole.
     windows, owner, chosen, fresh = windows[inside], owner[inside], chosen[inside], fresh[inside]
     if not len(windows):
-        return (none,) * 7
+        return (none,) * 6
     fresh[0] = True
     begin = np.flatnonzero(fresh)
     count = np.diff(np.r_[begin, len(windows)])
     first = windows[begin]
     return (
         owner[begin], first - first_units[owner[begin]], count, grams[chosen[begin]].view(np.int64),
-        starts[first], ends[first + count + units.width - 2], chosen[begin] - first,
+        starts[first], ends[first + count + units.width - 2],
     )
 
 
@@ -156,50 +156,103 @@ def _minimisers(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.
 def _segments(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in text_blocks(batch, units):
-            owner, first, count, minimiser, start, end, ahead = segments_of(texts, units)
+            owner, first, count, minimiser, start, end = segments_of(texts, units)
             joined = (b" " if units.words else b"").join(texts)
             digests = [blake2b(joined[s:e], digest_size=16).digest() for s, e in zip(start.tolist(), end.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch["row"].take(pa.array(row + owner)), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32)),
-                 pa.array(minimiser), pa.array(digests, pa.binary()), pa.array(ahead.astype(np.int32))],
-                names=["row", "first", "windows", "minimiser", "digest", "ahead"],
+                 pa.array(minimiser), pa.array(digests, pa.binary())],
+                names=["row", "first", "windows", "minimiser", "digest"],
             )
 
 
 def _strings(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    """Cut the wanted segments out of each text; those of crowded minimisers in runs of few windows."""
+    """Cut the wanted segments out of each text."""
     for batch in batches:
         out: list[tuple] = []
         for text, wanted in zip(batch["text"], batch["wanted"]):
             data = units.normalise(text.as_py())
             starts, ends = units.bounds(np.frombuffer(data, np.uint8))
             for s in wanted.as_py():
-                skip = 0
-                while skip < s["windows"]:
-                    at, bucket, count = s["first"] + skip, s["minimiser"], s["windows"]
-                    if s["crowded"]:
-                        # Runs are counted from the minimiser, so equal windows fall in equal runs.
-                        distance = s["ahead"] - skip
-                        count = min(distance % units.run + 1, s["windows"] - skip)
-                        nearest = at + distance % units.run
-                        farthest = nearest - units.run + 1
-                        shared = data[starts[nearest] : ends[farthest + units.width - 1]]
-                        bucket = int.from_bytes(blake2b(shared, digest_size=8).digest(), "little", signed=True)
-                    out.append((bucket, s["digest"], skip, data[starts[at] : ends[at + count + units.width - 2]]))
-                    skip += count
-        bucket, digest, skip, packed = zip(*out) if out else ((), (), (), ())
+                out.append((s["minimiser"], s["digest"], data[starts[s["first"]] : ends[s["first"] + s["windows"] + units.width - 2]]))
+        bucket, digest, packed = zip(*out) if out else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(bucket, pa.int64()), pa.array(digest, pa.binary()), pa.array(skip, pa.int32()), pa.array(packed, pa.binary())],
-            names=["bucket", "digest", "skip", "packed"],
+            [pa.array(bucket, pa.int64()), pa.array(digest, pa.binary()), pa.array(packed, pa.binary())], names=["bucket", "digest", "packed"]
         )
 
 
+def _windows(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+    """List every window of the wanted segments of each text by the two halves of its 128-bit digest."""
+    digests: list[bytes] = []
+    segments: list[tuple[int, int, int]] = []
+
+    def listed() -> pa.RecordBatch:
+        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+        row, first, count = np.array(segments, np.int64).reshape(-1, 3).T
+        place = np.arange(len(digests)) - np.repeat(np.cumsum(count) - count, count)
+        digests.clear()
+        segments.clear()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()), pa.array(np.repeat(row, count)),
+             pa.array(np.repeat(first, count).astype(np.int32)), pa.array(place.astype(np.int32))],
+            names=["left", "right", "row", "first", "place"],
+        )
+
+    for batch in batches:
+        for row, text, wanted in zip(batch["row"].to_pylist(), batch["text"], batch["wanted"]):
+            data = units.normalise(text.as_py())
+            starts, ends = units.bounds(np.frombuffer(data, np.uint8))
+            for s in wanted.as_py():
+                first, count = s["first"], s["windows"]
+                begin, end = starts[first : first + count].tolist(), ends[first + units.width - 1 :][:count].tolist()
+                digests += [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(begin, end)]
+                segments.append((row, first, count))
+                if len(digests) >= LISTED_WINDOWS:
+                    yield listed()
+    yield listed()
+
+
+def _count_listed(docs: DataFrame, kinds: DataFrame, units: Units) -> DataFrame:
+    """Runs of repeated windows (digest, low, high) of the segments ``kinds``, however many share a text.
+
+    Copies of a window are added up where they are listed, so only their count travels. What is left over
+    are the windows that occur once, each with its place; the gaps between these are the repeated runs.
+    """
+    single = (
+        _with_wanted(docs, kinds).mapInArrow(partial(_windows, units=units), "left long, right long, row long, first int, place int")
+        .groupBy("left", "right")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row"), F.min("first").alias("first"), F.min("place").alias("place"))
+        .where("n = 1")
+        .groupBy("row", "first").agg(F.array_sort(F.collect_list("place")).alias("single"))
+    )
+    places = F.coalesce("single", F.array().cast("array<int>"))
+    gaps = F.transform(
+        F.concat(places, F.array("windows")),
+        lambda end, i: F.struct((F.coalesce(F.get(places, i - 1), F.lit(-1)) + 1).alias("low"), (end - 1).alias("high")),
+    )
+    return (
+        kinds.join(single, ["row", "first"], "left")
+        .select("digest", F.explode(F.filter(gaps, lambda gap: gap["low"] <= gap["high"])).alias("gap"))
+        .select("digest", "gap.low", "gap.high")
+    )
+
+
+def _with_wanted(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The documents whose texts stand for some of the segments ``kinds``, each with the list of these.
+
+    All columns of ``docs`` stay, so that every join on ``row`` can share one shuffle of the texts.
+    """
+    wanted = kinds.groupBy("row").agg(F.collect_list(F.struct("minimiser", "digest", "first", "windows")).alias("wanted"))
+    return docs.join(wanted, "row")
+
+
 def repeated_windows(docs: DataFrame, units: Units, count_bucket: Callable) -> DataFrame:
     """Runs of repeated windows per row of ``docs`` (row, doc_id, text): row, runs (array of first, last window).
 
-    ``count_bucket`` is the mapInArrow function that compares the strings of a bucket. It gets bucket,
-    digest, skip and packed, sorted by bucket, and returns digest, low and high: runs of windows of the
-    digest's segment that also start in another string. Rows without repeats are left out.
+    ``count_bucket`` is the mapInArrow function that compares the strings of a bucket, at most CROWDED
+    different ones. It gets bucket, digest and packed, sorted by bucket, and returns digest, low and high:
+    runs of windows of the digest's segment that also start in another string. Rows without repeats are
+    left out.
     """
     spark = docs.sparkSession
     texts = docs.select("row", "text")
@@ -208,29 +261,24 @@ def repeated_windows(docs: DataFrame, units: Units, count_bucket: Callable) -> D
         .groupBy("minimiser").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("minimiser")
     )
     path = scratch_path(spark, "segments")
-    found_schema = "row long, first int, windows int, minimiser long, digest binary, ahead int"
+    found_schema = "row long, first int, windows int, minimiser long, digest binary"
     texts.mapInArrow(partial(_segments, units=units), found_schema).join(shared, "minimiser", "left_semi").write.parquet(path)
     found = spark.read.parquet(path)
     kinds = found.groupBy("minimiser", "digest").agg(
-        F.count(F.lit(1)).alias("n"), F.min("row").alias("row"), F.min_by("first", "row").alias("first"), F.min("windows").alias("windows"),
-        F.min("ahead").alias("ahead"),
+        F.count(F.lit(1)).alias("n"), F.min("row").alias("row"), F.min_by("first", "row").alias("first"), F.min("windows").alias("windows")
     )
     variants = kinds.groupBy("minimiser").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
-    wanted = (
-        kinds.join(variants, "minimiser")
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("minimiser", "digest", "first", "windows", "ahead", (F.col("variants") > CROWDED).alias("crowded"))).alias("wanted"))
-    )
+    varied = kinds.join(variants, "minimiser")
     partly = (
-        docs.join(wanted, "row")
-        .select("doc_id", "text", "wanted")
-        .mapInArrow(partial(_strings, units=units), "bucket long, digest binary, skip int, packed binary")
+        _with_wanted(docs, varied.where(F.col("variants") <= CROWDED))
+        .mapInArrow(partial(_strings, units=units), "bucket long, digest binary, packed binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(count_bucket, "digest binary, low int, high int")
     )
+    listed = _count_listed(docs, varied.where(F.col("variants") > CROWDED), units)
     wholly = kinds.where("n > 1").select("digest", F.lit(0).alias("low"), (F.col("windows") - 1).alias("high"))
-    per_digest = wholly.union(partly).groupBy("digest").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
+    per_digest = wholly.union(partly).union(listed).groupBy("digest").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
     return (
         found.select("row", "first", "digest").join(per_digest, "digest")
         .select("row", F.explode("runs").alias("run"), "first")

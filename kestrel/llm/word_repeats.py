@@ -19,7 +19,6 @@ from kestrel.llm.text import read_table
 
 WIDTH = 35
 GRAM = 8
-RUN = 4
 
 
 def count_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -27,18 +26,18 @@ def count_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
     bucket, group = None, []
     for batch in batches:
         out: list[tuple] = []
-        for key, digest, skip, packed in zip(*(batch[c].to_pylist() for c in ("bucket", "digest", "skip", "packed"))):
+        for key, digest, packed in zip(*(batch[c].to_pylist() for c in ("bucket", "digest", "packed"))):
             if key != bucket:
                 out += _repeated(group, width)
                 bucket, group = key, []
-            group.append((digest, skip, packed))
+            group.append((digest, packed))
         yield _runs(out)
     yield _runs(_repeated(group, width))
 
 
-def _repeated(group: list[tuple[bytes, int, bytes]], width: int) -> Iterator[tuple[bytes, int, int]]:
+def _repeated(group: list[tuple[bytes, bytes]], width: int) -> Iterator[tuple[bytes, int, int]]:
     windows = []
-    for n, (_, _, packed) in enumerate(group):
+    for n, (_, packed) in enumerate(group):
         spaces = [-1, *(i for i, byte in enumerate(packed) if byte == 32), len(packed)]
         windows += [(packed[spaces[i] + 1 : spaces[i + width]], n, i) for i in range(len(spaces) - width)]
     windows.sort()
@@ -47,11 +46,11 @@ def _repeated(group: list[tuple[bytes, int, bytes]], width: int) -> Iterator[tup
     for n, i in sorted(again):
         if last != (n, i - 1):
             if last:
-                yield group[last[0]][0], group[last[0]][1] + low, group[last[0]][1] + last[1]
+                yield group[last[0]][0], low, last[1]
             low = i
         last = (n, i)
     if last:
-        yield group[last[0]][0], group[last[0]][1] + low, group[last[0]][1] + last[1]
+        yield group[last[0]][0], low, last[1]
 
 
 def _runs(rows: Iterator[tuple] | list[tuple]) -> pa.RecordBatch:
@@ -78,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     occurrences go, the first included, and windows are judged on the input. A null text has no words. A
     text of fewer than ``width`` words is kept. Identical rows are occurrences of each other.
     """
-    units = Units(words=True, width=width, gram=min(GRAM, width), run=RUN)
+    units = Units(words=True, width=width, gram=min(GRAM, width))
     return without_repeats(
         docs, units, partial(count_windows, width=width), partial(report_words, width=width),
         "n_words long, n_removed long, kept_sha256 string, kept_text string",

@@ -88,6 +88,29 @@ def test_repeated_strings(docs, texts, monkeypatch, crowded):
         assert (r.n_removed, r.n_spans, r.kept) == (sum(gone[i]), runs, bytes(b for b, g in zip(data[i], gone[i]) if not g))
 
 
+def test_no_bucket_outgrows_its_limit(spark, monkeypatch):
+    """A passage that stands in many different texts is found without its copies meeting in one bucket."""
+    monkeypatch.setattr("kestrel.llm.segments.CROWDED", 3)
+    rng = random.Random(4)
+    prose = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage = prose(50)
+    docs = spark.createDataFrame([(i, " ".join(prose(40) + passage + prose(40))) for i in range(12)], "doc_id long, text string")
+
+    def count_small_buckets(batches):
+        sizes = Counter()
+
+        def watched():
+            for batch in batches:
+                sizes.update(batch["bucket"].to_pylist())
+                assert max(sizes.values(), default=0) <= 3
+                yield batch
+
+        return word_repeats.count_windows(watched(), 35)
+
+    monkeypatch.setattr(word_repeats, "count_windows", lambda batches, width: count_small_buckets(batches))
+    assert {(r.n_words, r.n_removed) for r in word_repeats.remove_repeated_passages(docs).collect()} == {(130, 50)}
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for i, t in texts.items():
