@@ -219,18 +219,27 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenise and pack ``docs`` (doc_id, text): doc_id, piece, start, length, ids_crc32, sequence_id, offset.
+    """Tokenise and pack ``docs`` (doc_id, text): doc_id, piece, start, length, ids, sequence_id, offset.
 
-    The tokenizer file defaults to the byte-level one in the folder TOKENIZER_DIR names. Pieces are saved
-    once in the session's checkpoint folder without their ids, of which the checksum remains;
-    ``token_pieces`` gives the ids again. An empty table gives an empty result.
+    The ids of a sequence's pieces, joined by offset, are the training sequence. The tokenizer file
+    defaults to the byte-level one in the folder TOKENIZER_DIR names. Pieces are saved once in the
+    session's checkpoint folder. An empty table gives an empty result.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    saved = scratch_path(docs.sparkSession, "token-pieces")
-    token_pieces(docs, path, capacity).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(saved)
-    return pack_pieces(docs.sparkSession.read.parquet(saved), capacity)
+    return _pack_saved(token_pieces(docs, tokenizer_path or _default_tokenizer(), capacity), capacity)
+
+
+def _default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def _pack_saved(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Save ``pieces``, so that no text is tokenised twice, and pack them."""
+    saved = scratch_path(pieces.sparkSession, "token-pieces")
+    pieces.write.parquet(saved)
+    return pack_pieces(pieces.sparkSession.read.parquet(saved), capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"))
+    """Where all documents go in sequences of 2048 tokens, with a checksum in place of each piece's ids."""
+    pieces = token_pieces(read_table(spark, tables_dir, "documents"), _default_tokenizer())
+    return _pack_saved(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

@@ -148,6 +148,23 @@ def test_packing_round_trip(docs, texts):
         assert [o for o, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 64
 
 
+def test_packed_sequences_hold_the_tokens_of_documents_that_share_an_id(spark):
+    from os import environ, path
+
+    file = path.join(environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    texts = ["one two three four", "one two three four", "one two", "five " * 40]
+    frame = spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string")
+    sequences: dict = {}
+    for r in packing.pack_documents(frame, file, 16).collect():
+        sequences.setdefault(r.sequence_id, []).append((r.offset, bytes(r.ids)))
+    packed = b"".join(ids for pieces in sequences.values() for _, ids in sorted(pieces))
+    tokenizer = packing.CachedTokenizer(file)
+    want = b"".join(tokenizer.ids(t) + bytes(4) for t in texts)
+    tokens = lambda ids: Counter(ids[k:k + 4] for k in range(0, len(ids), 4))
+    assert tokens(packed) == tokens(want)
+    assert all(sum(len(ids) for _, ids in pieces) <= 4 * 16 for pieces in sequences.values())
+
+
 @pytest.mark.parametrize("text", ["a  b", "a   b", " a", "a ", "a \n b", "a\n\n b  ", "\x1c \x1c a", "it's 's  'll x"])
 def test_cached_tokens_equal_whole_text_tokens(text):
     from os import environ, path
