@@ -8,6 +8,7 @@ Parquet in the session's checkpoint folder and reads it back, so a lost executor
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.llm.exact_dedup import exact_duplicates
 from kestrel.llm.jaccard_join import near_duplicates
@@ -19,9 +20,15 @@ from kestrel.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents in no language: those without text or without a single letter."""
+    """Leave out documents in no language: those without text or without a single letter.
+
+    Where no document names its language, none can be learned, and the letters alone decide.
+    """
+    languages = learn_languages(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     keyed = docs.withColumns({"_row": row_key()})
-    found = identify_languages(keyed.select(keyed["_row"].alias("doc_id"), "text"), learn_languages(docs))
+    found = identify_languages(keyed.select(keyed["_row"].alias("doc_id"), "text"), languages)
     return _keep(docs, found.where(found.lang_pred != UNKNOWN).select(found.doc_id.alias("row")))
 
 

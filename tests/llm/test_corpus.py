@@ -9,6 +9,7 @@ from hashlib import sha256
 
 import pytest
 
+import corpus_pipeline
 from kestrel.llm import (
     byte_repeats, exact_dedup, fingerprints, jaccard_join, language, mixing, packing, secrets, url_filter, word_repeats,
 )
@@ -240,6 +241,12 @@ def test_languages(spark):
     assert found[900].lang_pred == found[901].lang_pred == "und"
 
 
+def test_documents_stay_where_no_language_is_labelled(spark):
+    rows = [(1, "plain words", None), (2, "12 !", None), (3, None, None), (4, "ñ", None), (5, "", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, frame, "").collect()} == {1, 4}
+
+
 @pytest.mark.parametrize("apply", [
     exact_dedup.exact_duplicates, word_repeats.remove_repeated_passages, byte_repeats.remove_repeated_strings, jaccard_join.near_duplicates,
     packing.pack_documents, mixing.mixed_words, fingerprints.compare_with_edits, secrets.find_secrets,
