@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import ordering, proximity
+from kestrel.operators import exposure, ordering, proximity
 from kestrel.sources import files
 from kestrel.sources.schemas import INFECTED, PEOPLE
 from kestrel.sources.tables import load_table
@@ -41,3 +41,8 @@ def close_contacts_from_csv(spark: SparkSession, people_csv: str, infected_csv:
     people = files.read_csv_with_schema(spark, people_csv, PEOPLE)
     infected = files.read_csv_with_schema(spark, infected_csv, INFECTED)
     return proximity.close_contacts(people, infected, radius)
+
+
+def exposure_chain_steps(spark: SparkSession, tables_dir: str, radius: float = 6) -> DataFrame:
+    """How many contacts separate each person from the nearest reported infected person."""
+    return exposure.exposure_steps(_t(spark, tables_dir, "people"), _t(spark, tables_dir, "infected"), radius)
