@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from kestrel.operators import retail
+from kestrel.operators import dominance, retail
 from kestrel.sources import files
 from kestrel.sources.tables import load_table
 
@@ -38,6 +38,11 @@ def cohort_dominance_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.dominance_pairs(cohort)
 
 
+def cohort_dominance_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many others each young customer dominates, and how many dominate them."""
+    return dominance.cohort_dominance_counts(young_cohort_spend(spark, tables_dir))
+
+
 def purchase_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.purchase_features(_t(spark, tables_dir, "purchases"), _t(spark, tables_dir, "customers"))
 

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import social
+from kestrel.operators import graph, social
 from kestrel.session import scratch_path
 from kestrel.sources import files
 from kestrel.sources.schemas import ACCESS_LOG, FRIENDSHIPS, PROFILES
@@ -216,3 +216,13 @@ def approx_distinct_pages_per_visitor(spark: SparkSession, tables_dir: str) -> D
 
 def heavy_hitter_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.heavy_hitter_pages(_t(spark, tables_dir, "access_log"))
+
+
+def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two friends, how many friends they have in common."""
+    return graph.mutual_friend_counts(_t(spark, tables_dir, "friendships"))
+
+
+def visited_page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of members' pages over the visits between them."""
+    return graph.visited_page_rank(_t(spark, tables_dir, "access_log"))
