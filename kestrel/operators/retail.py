@@ -6,11 +6,14 @@ aggregated (two-phase, combined inside map tasks) before they meet the customer
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import floor_div
-from kestrel.operators.ordering import with_copy_ranges
+from kestrel.session import saved
+
+# Quantile sketches are off by at most one in this many ranks.
+SKETCH_ACCURACY = 10_000
 
 
 def purchases_up_to(purchases: DataFrame, max_total: float = 600) -> DataFrame:
@@ -23,33 +26,33 @@ SELECT trans_id, cust_id, trans_total, item_num, trans_desc FROM purchases WHERE
 """
 
 
-def median_min_max_by_group(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
-    """Exact interpolated median, minimum and maximum of ``value_col`` per group, without
-    holding a group in memory.
+def median_min_max_by_group(df: DataFrame, group_col: str, value_col: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact interpolated median, minimum and maximum of ``value_col`` per group, without sorting the groups.
 
-    Equal (group, value) rows are collapsed to one with a copy count, then the distinct rows get
-    runs of global positions in (group, value) order; each group occupies one stretch of
-    positions, so its median sits at fixed offsets from the stretch's start. The row whose run
-    covers each of the one or two median positions is picked by a join on the group against a
-    table of one row per group (broadcast by adaptive execution when its measured size allows).
-    Minimum and maximum come from the same per-group aggregate. -> group_col, median, min, max
+    A quantile sketch, combined inside the map tasks, gives each group a bracket of values around its middle. Its
+    rank error is at most n / accuracy, and the bracket reaches three times as far, so the median lies inside. A
+    second pass counts the rows below the bracket and ranks only the values in it, about 6 n / accuracy rows.
+    -> group_col, median, min, max
     """
     values = df.select(group_col, value_col).where(F.col(value_col).isNotNull())
-    runs = with_copy_ranges(values, [group_col, value_col])
-    groups = runs.groupBy(group_col).agg(F.min("first_position").alias("start"),
-                                         F.sum("copies").alias("n"),
-                                         F.min(value_col).alias("min"), F.max(value_col).alias("max"))
-    wanted = groups.select(group_col, "min", "max",
-                           (F.col("start") + floor_div(F.col("n") - 1, 2)).alias("low"),
-                           (F.col("start") + floor_div(F.col("n"), 2)).alias("high"))
-    last = F.col("first_position") + F.col("copies") - 1
-    covers_low = (F.col("first_position") <= F.col("low")) & (F.col("low") <= last)
-    covers_high = (F.col("first_position") <= F.col("high")) & (F.col("high") <= last)
-    picked = runs.join(wanted, group_col, "inner").where(covers_low | covers_high)
-    # Weight each picked value by how many of the two median positions it covers.
-    weight = covers_low.cast("double") + covers_high.cast("double")
-    return picked.groupBy(group_col, "min", "max").agg(
-        (F.sum(F.col(value_col) * weight) / F.sum(weight)).alias("median"))
+    margin = 3 / accuracy
+    groups = values.groupBy(group_col).agg(
+        F.percentile_approx(value_col, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket"),
+        F.count(F.lit(1)).alias("n"), F.min(value_col).alias("min"), F.max(value_col).alias("max"))
+    groups = saved(groups.withColumnRenamed(group_col, "in_group"), "brackets")
+    low, high = F.col("bracket")[0], F.col("bracket")[1]
+    same_group = values[group_col].eqNullSafe(F.col("in_group"))
+    # Everything below the bracket becomes one NULL value, which comes first.
+    counts = (values.join(groups, same_group).where(F.col(value_col) <= high)
+              .groupBy(group_col, "n", "min", "max", F.when(F.col(value_col) >= low, F.col(value_col)).alias("value"))
+              .agg(F.count(F.lit(1)).alias("copies")))
+    up_to = F.sum("copies").over(Window.partitionBy(group_col).orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("last", up_to).withColumn("first", F.col("last") - F.col("copies") + 1)
+    # The median is the mean of two positions, which are the same one in a group of odd size.
+    positions = floor_div(F.col("n") + 1, 2), floor_div(F.col("n") + 2, 2)
+    weight = sum(at.between(F.col("first"), F.col("last")).cast("double") for at in positions)
+    return (ranked.where(weight > 0).groupBy(group_col, "min", "max")
+            .agg((F.sum(F.col("value") * weight) / F.sum(weight)).alias("median")))
 
 
 def exact_median_by_group(df: DataFrame, group_col: str, value_col: str) -> DataFrame:

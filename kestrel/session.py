@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a large cluster run relies on: adaptive execution re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed join partitions (a hot page or customer).
@@ -75,3 +75,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the checkpoint folder for one run's outputs or state."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(frame: DataFrame, label: str) -> DataFrame:
+    """``frame``, computed once, written under the checkpoint folder and read back.
+
+    Spark then knows its size when it plans a join, and broadcasts it only if it is small.
+    """
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -3,8 +3,8 @@ result, plus a reader that turns the stored result into the report's rows.
 
 The aggregating reports use no watermark: a late visit still updates its page, visitor or window,
 as the reports require. Their state is per key (page, visitor, visitor-page pair, page-window), so
-it grows with the number of keys, which is the size of the result itself. Only the re-delivery
-dedup uses a watermark, on arrival order, so it can forget ids far behind the newest one.
+it grows with the number of keys, which is the size of the result itself. The re-delivery dedup
+remembers every visit id.
 """
 
 from __future__ import annotations
@@ -67,16 +67,13 @@ def read_windowed_page_visits(spark: SparkSession, result_path: str) -> DataFram
     return read_latest(spark, result_path, ["what_page", "window_start"])
 
 
-def dedup_visits(visits: DataFrame, remember: str = "1 day") -> DataFrame:
-    """Pass each visit id once; rows with a NULL id pass through untouched.
+def dedup_visits(visits: DataFrame) -> DataFrame:
+    """Pass each visit id once, however long ago it first arrived; rows with a NULL id pass through untouched.
 
-    Ids arrive in any order, so the watermark runs on the time of the batch, which never goes back: no
-    first delivery is ever late. An id is forgotten ``remember`` after it arrived, which bounds the state.
-    Output is append-only.
+    Ids arrive in any order and may be delivered again at any time, so every id is remembered. The state is
+    eight bytes and a key for each visit, in the checkpoint and on the executors' disks. Output is append-only.
     """
-    with_ids = (visits.where(F.col("access_id").isNotNull()).withColumn("_arrival", F.current_timestamp())
-                .withWatermark("_arrival", remember)
-                .dropDuplicatesWithinWatermark(["access_id"]).drop("_arrival"))
+    with_ids = visits.where(F.col("access_id").isNotNull()).dropDuplicates(["access_id"])
     return with_ids.unionByName(visits.where(F.col("access_id").isNull()))
 
 
@@ -100,7 +97,7 @@ def exposure_alerts(infected: DataFrame, people: DataFrame, radius: float = 6) -
     but not shuffled); the running minimum per person absorbs repeated reports.
     -> id, x, y, name, age, infected_id
     """
-    pairs = proximity.close_contacts(people, infected, radius, dedupe_infected=False, dedupe_people=False)
+    pairs = proximity.close_contacts(people, infected, radius, part_rows=None, dedupe_infected=False, dedupe_people=False)
     return pairs.groupBy(*proximity.PERSON_COLUMNS).agg(F.min("infected_id").alias("infected_id"))
 
 

@@ -31,7 +31,7 @@ CASES = [
      retail.PURCHASES_ORPHAN_QUARANTINE_SQL, False),
     ("status", lambda t: proximity.people_by_status(t["people"]), proximity.PEOPLE_BY_INFECTION_STATUS_SQL, False),
     ("contacts", lambda t: proximity.close_contacts(t["people"], t["infected"]), proximity.CLOSE_CONTACT_PAIRS_SQL, False),
-    ("contacts_salted", lambda t: proximity.close_contacts(t["people"], t["infected"], salt_buckets=3),
+    ("contacts_salted", lambda t: proximity.close_contacts(t["people"], t["infected"], part_rows=2),
      proximity.CLOSE_CONTACT_PAIRS_SQL, False),
     ("at_risk", lambda t: proximity.people_at_risk(t["people"], t["infected"]), proximity.PEOPLE_AT_RISK_SQL, False),
     ("contact_counts", lambda t: proximity.contact_counts(t["people"]), proximity.INFECTED_CONTACT_COUNTS_SQL, False),
@@ -98,6 +98,32 @@ def test_grid_join_equals_brute_force_with_negative_and_fractional_coordinates(s
     assert got == want
 
 
+def test_a_crowded_spot_is_compared_in_parts(spark):
+    import random
+    rng = random.Random(8)
+    # A third of all people and half of the reports are on one spot; one person there is listed very often.
+    place = lambda i: (5, 5) if i % 3 == 0 else (rng.randint(0, 60), rng.randint(0, 60))
+    rows = [(f"p{i}", *place(i), None, None) for i in range(600)]
+    schema = "id STRING, x BIGINT, y BIGINT, name STRING, age BIGINT"
+    people = spark.createDataFrame(rows + [rows[0]] * 300, schema)
+    infected = spark.createDataFrame(rows[::10] + [(f"q{i}", 5, 6, None, None) for i in range(60)], schema)
+    joined = proximity.close_contacts(people, infected, part_rows=16)
+    got = [(r.id, r.infected_id) for r in joined.collect()]
+    want = {(a.id, b.id) for a in people.distinct().collect() for b in infected.collect()
+            if a.id != b.id and (a.x - b.x) ** 2 + (a.y - b.y) ** 2 <= 36}
+    assert len(got) == len(want) and set(got) == want
+    parts = proximity._in_parts(*(t.withColumnsRenamed({"x": "cx", "y": "cy"}) for t in (people.distinct(), infected.withColumnRenamed("id", "infected_id"))), 16)
+    largest = parts[0].where("cx = 5 AND cy = 5").groupBy("part", "source_part").count().agg({"count": "max"}).first()[0]
+    assert largest < 40
+
+
+def test_medians_of_a_large_group_lie_in_a_narrow_bracket(spark):
+    rows = spark.range(40_001).selectExpr("id % 2 AS g", "CAST(pmod(hash(id), 9973) AS DOUBLE) / 7 AS v")
+    got = {r.g: r.median for r in retail.median_min_max_by_group(rows, "g", "v", accuracy=200).collect()}
+    want = {r.g: r.median for r in rows.groupBy("g").agg({"v": "median"}).toDF("g", "median").collect()}
+    assert got == pytest.approx(want)
+
+
 def test_every_nth_is_stable_under_repartitioning(spark):
     df = spark.range(1, 1001).selectExpr("cast(id as string) as k").repartition(7)
     got = [(r.position, r.k) for r in ordering.every_nth_row(df, ["k"], 100).orderBy("position").collect()]

@@ -81,6 +81,17 @@ def test_dedup_keeps_ids_that_arrive_far_out_of_order(spark, tmp_path):
     assert got == [7, 8, 5_000_000, 5_000_001, 2**61]
 
 
+def test_dedup_drops_an_id_however_late_it_is_delivered_again(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / p) for p in ("src", "tbl", "chk"))
+    for day, access_id in enumerate([7, 8, 9, 10, 7, 8]):
+        _land(spark, source, [(access_id, 1, 2, "view", 10**12 * day)])
+        core.run_append(reports.dedup_visits(core.file_stream(spark, source, ACCESS_LOG)), table, checkpoint)
+    got = sorted((r.access_id, r.access_time) for r in spark.read.schema(ACCESS_LOG).parquet(table).collect())
+    assert got == [(7, 0), (8, 10**12), (9, 2 * 10**12), (10, 3 * 10**12)]
+    plan = reports.dedup_visits(core.file_stream(spark, source, ACCESS_LOG))._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and "Watermark" not in plan
+
+
 def test_ingest_restart_keeps_the_bag(spark, tmp_path):
     source, table, checkpoint = (str(tmp_path / p) for p in ("src", "tbl", "chk"))
     _land(spark, source, VISITS[:4])
