@@ -77,14 +77,14 @@ def main(argv: list[str] | None = None) -> None:
     for a in ("text", "table", "quarantine"):
         p.add_argument(a)
 
-    for name in ("kmeans-round", "kmeans-rounds", "kmeans-converge", "kmeans-label"):
+    for name in ("kmeans-round", "kmeans-rounds", "kmeans-converge", "kmeans-label", "kmeans-lines"):
         p = sub.add_parser(name)
         p.add_argument("input")
         p.add_argument("output")
         p.add_argument("k", type=int)
         if name == "kmeans-rounds":
             p.add_argument("rounds", type=int)
-        if name in ("kmeans-converge", "kmeans-label"):
+        if name in ("kmeans-converge", "kmeans-label", "kmeans-lines"):
             p.add_argument("max_rounds", type=int)
             p.add_argument("threshold", type=float)
         p.add_argument("--seed", type=int, default=0)
@@ -121,6 +121,8 @@ def main(argv: list[str] | None = None) -> None:
                                               args.threshold, args.seed).show()
     elif args.job == "kmeans-label":
         clustering.kmeans_label_job(spark, args.input, args.output, args.k, args.max_rounds, args.threshold, args.seed)
+    elif args.job == "kmeans-lines":
+        clustering.kmeans_plain_lines_job(spark, args.input, args.output, args.k, args.max_rounds, args.threshold, args.seed)
     elif args.job == "generate":
         if args.family == "social":
             synthetic.write_social_tables(spark, args.output, profiles=args.n or 200_000,

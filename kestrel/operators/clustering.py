@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kestrel.functions import hash_rank_text, md5_prefix_number, squared_distance, valid_xy
+from kestrel.session import checkpoint_root
 
 Centroids = list[tuple[int, float, float]]
 
@@ -60,17 +61,24 @@ def distinct_valid_points(points: DataFrame) -> DataFrame:
 # Seeding and assignment
 # ---------------------------------------------------------------------------------------------
 
-def seed_centroids(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """k distinct valid points, ordered by the MD5 of '<seed>:<point_id>'; numbered 0..k-1.
+def seed_centroids(points: DataFrame, k: int, seed: int = 0, key: str = "point_id") -> DataFrame:
+    """k distinct valid points, ordered by the MD5 of '<seed>:<key>'; numbered 0..k-1.
 
-    The order-by-limit runs as a per-partition top-k, so only k rows per task move.
-    -> cluster, point_id, x, y
+    Only points whose digest is below a limit are looked at, so copies are dropped among a few rows and not in
+    the whole table. The limit lets a few more than k rows pass, and is raised if their copies leave fewer.
+    -> cluster, key, x, y
     """
-    ranked = (distinct_valid_points(points)
-              .withColumn("_rank", hash_rank_text(seed, F.col("point_id")))
-              .orderBy("_rank").limit(k))
-    numbered = ranked.withColumn("cluster", (F.row_number().over(Window.orderBy("_rank")) - 1).cast("int"))
-    return numbered.select("cluster", "point_id", "x", "y")
+    checkpoint_root(points.sparkSession)
+    ranked = valid_points(points).select(key, "x", "y", hash_rank_text(seed, F.col(key)).alias("_rank"))
+    share = (4 * k + 60) / max(1, ranked.count())
+    while True:
+        below = ranked if share >= 1 else ranked.where(F.col("_rank") < f"{int(share * 16**12):012x}")
+        first = below.dropDuplicates([key]).orderBy("_rank").limit(k).checkpoint()
+        if share >= 1 or first.count() == k:
+            break
+        share *= 8
+    numbered = first.withColumn("cluster", (F.row_number().over(Window.orderBy("_rank")) - 1).cast("int"))
+    return numbered.select("cluster", key, "x", "y")
 
 
 KMEANS_SEED_CENTROIDS_SQL = """
@@ -91,7 +99,7 @@ def _centroid_array(centroids: Centroids):
     """The centroids as one literal array of (cx, cy, c) structs, folded to a constant by the
     optimizer, so the expression size does not grow with k."""
     return F.array(*[F.struct(F.lit(float(cx)).alias("cx"), F.lit(float(cy)).alias("cy"),
-                              F.lit(int(c)).alias("c")) for c, cx, cy in centroids])
+                              F.lit(int(c)).alias("c")) for c, cx, cy in centroids]).cast("array<struct<cx:double,cy:double,c:int>>")
 
 
 def nearest_cluster(x, y, centroids: Centroids):
@@ -121,23 +129,23 @@ def assign_nearest(points: DataFrame, centroids: Centroids) -> DataFrame:
 # Rounds
 # ---------------------------------------------------------------------------------------------
 
-def kmeans_step(valid: DataFrame, centroids: Centroids) -> list[tuple[int, float, float, int]]:
-    """One Lloyd round: assign, then move each centroid to the mean of its rows.
+def kmeans_steps(valid: DataFrame, runs: list[Centroids]) -> list[list[tuple[int, float, float, int]]]:
+    """One Lloyd round for each of several runs, in one scan: assign, then move each centroid to the mean of its rows.
 
-    A centroid with no rows keeps its place with size 0. -> [(cluster, x, y, size)]
+    A centroid with no rows keeps its place with size 0. -> for each run [(cluster, x, y, size)]
     """
-    assigned = valid.select(nearest_cluster(F.col("x"), F.col("y"), centroids).alias("cluster"), "x", "y")
-    sums = {int(r["cluster"]): (float(r["sx"]), float(r["sy"]), int(r["n"]))
-            for r in assigned.groupBy("cluster").agg(F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-                                                     F.count(F.lit(1)).alias("n")).collect()}
-    out = []
-    for c, cx, cy in centroids:
-        if c in sums and sums[c][2] > 0:
-            sx, sy, n = sums[c]
-            out.append((c, sx / n, sy / n, n))
-        else:
-            out.append((c, cx, cy, 0))
-    return out
+    nearest = F.array(*[F.struct(F.lit(i).alias("run"), nearest_cluster(F.col("x"), F.col("y"), centroids).alias("cluster"))
+                        for i, centroids in enumerate(runs)])
+    assigned = valid.select("x", "y", F.explode(nearest).alias("near"))
+    rows = assigned.groupBy("near.run", "near.cluster").agg(F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.count(F.lit(1)).alias("n"))
+    sums = {(r["run"], r["cluster"]): (float(r["sx"]), float(r["sy"]), int(r["n"])) for r in rows.collect()}
+    moved = lambda i, c, x, y: (c, sums[i, c][0] / sums[i, c][2], sums[i, c][1] / sums[i, c][2], sums[i, c][2]) if (i, c) in sums else (c, x, y, 0)
+    return [[moved(i, *row) for row in centroids] for i, centroids in enumerate(runs)]
+
+
+def kmeans_step(valid: DataFrame, centroids: Centroids) -> list[tuple[int, float, float, int]]:
+    """One Lloyd round. -> [(cluster, x, y, size)]"""
+    return kmeans_steps(valid, [centroids])[0]
 
 
 @dataclass
@@ -193,6 +201,26 @@ def kmeans(points: DataFrame, k: int, max_rounds: int, threshold: float | None =
         valid.unpersist()
 
 
+def kmeans_together(points: DataFrame, inits: list[Centroids], max_rounds: int, threshold: float) -> tuple[list[KMeansRun], list[float]]:
+    """Converging runs from each of ``inits``, and the cost of each run's final centroids.
+
+    A round advances every run that has not ended yet, so the points are read as often as the longest run has
+    rounds, however many runs there are.
+    """
+    valid = valid_points(points).select("x", "y").persist()
+    try:
+        runs = [KMeansRun([[(c, x, y, 0) for c, x, y in init]], False) for init in inits]
+        while going := [run for run in runs if run.rounds_used < max_rounds and not run.converged]:
+            before = [run.centroids() for run in going]
+            for run, old, rows in zip(going, before, kmeans_steps(valid, before)):
+                run.rounds.append(rows)
+                run.converged = moved_within(old, run.centroids(), threshold)
+        sums = [F.sum(nearest_squared_distance(F.col("x"), F.col("y"), run.centroids())) for run in runs]
+        return runs, [value or 0.0 for value in valid.agg(*sums).first()]
+    finally:
+        valid.unpersist()
+
+
 def rounds_frame(spark: SparkSession, run: KMeansRun, first_round: int = 1) -> DataFrame:
     """(round, cluster, x, y, size) for the rounds of a run, as a small DataFrame."""
     rows = [(r, c, x, y, n) for r in range(first_round, len(run.rounds)) for c, x, y, n in run.rounds[r]]

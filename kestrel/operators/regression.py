@@ -21,12 +21,15 @@ def assemble_features(rows: DataFrame, cols: tuple[str, ...] = FEATURE_COLUMNS,
 
     -> trans_id, cust_id, features, label
     """
-    complete = rows.where(F.col(label).isNotNull())
+    return with_features(rows.where(F.col(label).isNotNull()), cols).select(
+        "trans_id", "cust_id", "features", F.col(label).cast("double").alias("label"))
+
+
+def with_features(rows: DataFrame, cols: tuple[str, ...] = FEATURE_COLUMNS) -> DataFrame:
+    """Rows that have all features, which become an array of doubles in the column ``features``."""
     for c in cols:
-        complete = complete.where(F.col(c).isNotNull())
-    return complete.select("trans_id", "cust_id",
-                           F.array(*[F.col(c).cast("double") for c in cols]).alias("features"),
-                           F.col(label).cast("double").alias("label"))
+        rows = rows.where(F.col(c).isNotNull())
+    return rows.withColumn("features", F.array(*[F.col(c).cast("double") for c in cols]))
 
 
 ASSEMBLE_PURCHASE_FEATURES_SQL = """
@@ -99,10 +102,10 @@ def regression_metrics(predictions: DataFrame) -> DataFrame:
     return stats.select("model", F.sqrt("mse").alias("rmse"), r2.alias("r2"), "mae")
 
 
-def fit_and_score(assembled: DataFrame, seed: int = 0) -> tuple[DataFrame, dict[str, int]]:
+def fit_models(assembled: DataFrame, seed: int = 0) -> tuple[dict, DataFrame, dict[str, int]]:
     """Fit the three models on the 'train' rows of an assembled, split table; score on 'test'.
 
-    Returns (metrics per model, row counts of all rows, the training set and the test set).
+    Returns (models by name, metrics per model, row counts of all rows, the training set and the test set).
     """
     # The joined, assembled rows are cached once; both sides are filters of that cache, so the
     # join runs once for all fits (and is rebuilt from its lineage if an executor is lost).
@@ -113,16 +116,21 @@ def fit_and_score(assembled: DataFrame, seed: int = 0) -> tuple[DataFrame, dict[
         # Every row is on exactly one side, so the total needs no scan of its own.
         counts = {"train": train.count(), "test": test.count()}
         counts["all"] = counts["train"] + counts["test"]
-        predictions = []
+        models, predictions = {}, []
         for name, fit in (("linear", linear_regression), ("tree", lambda a, b: tree_regression(a, b, seed)),
                           ("gbt", lambda a, b: gbt_regression(a, b, seed))):
-            _, scored = fit(train, test)
+            models[name], scored = fit(train, test)
             predictions.append(scored.select(F.lit(name).alias("model"), "label", "prediction"))
         scored_all = predictions[0].unionByName(predictions[1]).unionByName(predictions[2])
         # Three rows of model scores: small enough to hold on the driver once the models exist.
         metrics = scored_all.sparkSession.createDataFrame(
             [tuple(r) for r in regression_metrics(scored_all).collect()],
             "model STRING, rmse DOUBLE, r2 DOUBLE, mae DOUBLE")
-        return metrics, counts
+        return models, metrics, counts
     finally:
         vectors.unpersist()
+
+
+def fit_and_score(assembled: DataFrame, seed: int = 0) -> tuple[DataFrame, dict[str, int]]:
+    """As ``fit_models``, for the metrics and row counts alone."""
+    return fit_models(assembled, seed)[1:]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,21 +76,12 @@ def kmeans_cost_by_round(spark: SparkSession, tables_dir: str, k: int = 5, round
 
 
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 9), max_rounds: int = 20,
-                   threshold: float = 50, seed: int = 0, parallel: int = 4) -> DataFrame:
-    """Converging k-means for each k; seeds for k are the first k of the seed order.
-
-    The runs are independent, so up to ``parallel`` of them are driven at once; each round is a
-    short job, and overlapping the runs keeps the cluster busy between one run's rounds.
-    """
+                   threshold: float = 50, seed: int = 0) -> DataFrame:
+    """Converging k-means for each k, all advancing in the same scans; seeds for k are the first k of the seed order."""
     points = _points(spark, tables_dir)
     order = km.collect_centroids(km.seed_centroids(points, max(ks), seed))
-
-    def sweep(k: int) -> tuple[int, int, bool, float]:
-        run = km.kmeans(points, k, max_rounds=max_rounds, threshold=threshold, init=order[:k])
-        return k, run.rounds_used, run.converged, km.cost(points, run.centroids())
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        rows = list(pool.map(sweep, ks))
+    runs, costs = km.kmeans_together(points, [order[:k] for k in ks], max_rounds, threshold)
+    rows = [(k, run.rounds_used, run.converged, cost) for k, run, cost in zip(ks, runs, costs)]
     return spark.createDataFrame(rows, "k INT, rounds INT, converged BOOLEAN, cost DOUBLE")
 
 
@@ -229,3 +219,36 @@ def kmeans_label_job(spark: SparkSession, input_path: str, output_path: str, k:
     labelled = km.label_points(points, run.centroids())
     labelled.select(F.concat_ws(",", "label", "x", "y").alias("value")).write.mode("overwrite").text(output_path)
     return labelled
+
+
+# A finite number in decimal or scientific notation.
+NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+
+
+def read_plain_points(spark: SparkSession, input_path: str) -> tuple[DataFrame, DataFrame]:
+    """Text lines 'x,y' without ids: (line, x, y) of those with two finite numbers, and the other lines as text."""
+    lines = spark.read.text(input_path).withColumnRenamed("value", "line")
+    field = lambda i: F.try_element_at(F.split("line", ","), F.lit(i)).try_cast("double")
+    parsed = lines.select("line", F.col("line").rlike(f"^{NUMBER},{NUMBER}$").alias("pair"), field(1).alias("x"), field(2).alias("y"))
+    usable = F.col("pair") & (F.abs("x") < float("inf")) & (F.abs("y") < float("inf"))
+    return parsed.where(usable).drop("pair"), parsed.where(~usable).select("line")
+
+
+def kmeans_plain_lines_job(spark: SparkSession, input_path: str, output_path: str, k: int = 5, max_rounds: int = 20,
+                           threshold: float = 50, seed: int = 0) -> DataFrame:
+    """Cluster a text file of 'x,y' lines, and write every line back with its label as 'label,x,y'.
+
+    Points have no ids, so equal lines are one candidate for the starting centroids, but each of them counts in
+    the rounds and is written. Lines without two finite numbers go to ``<output>/unusable``, each round's
+    centroids to ``<output>/round-<r>`` and the labelled lines to ``<output>/labelled``. -> label, x, y
+    """
+    points, unusable = read_plain_points(spark, input_path)
+    unusable.write.text(os.path.join(output_path, "unusable"))
+    run = km.kmeans(points, k, max_rounds=max_rounds, threshold=threshold,
+                    init=km.collect_centroids(km.seed_centroids(points, k, seed, key="line")),
+                    on_round=lambda r, rows: write_centroid_lines(spark, rows, os.path.join(output_path, f"round-{r}")))
+    print(f"rounds used: {run.rounds_used}, converged: {run.converged}")
+    cluster = km.nearest_cluster(F.col("x"), F.col("y"), run.centroids())
+    labelled = points.withColumn("label", F.concat(F.lit("C"), cluster.cast("string")))
+    labelled.select(F.concat_ws(",", "label", "line")).write.text(os.path.join(output_path, "labelled"))
+    return labelled.select("label", "x", "y")

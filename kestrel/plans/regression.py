@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import regression as reg
 from kestrel.operators import retail
 from kestrel.plans.retail import _normalise_customers, _normalise_purchases
+from kestrel.session import scratch_path
 from kestrel.sources import files
 from kestrel.sources.tables import load_table
 
@@ -75,3 +76,30 @@ def purchase_total_regression_job(spark: SparkSession, customers_csv: str, purch
     print(f"rows: {counts['all']}, train: {counts['train']}, test: {counts['test']}")
     metrics.show(truncate=False)
     return metrics
+
+
+def predict_missing_totals(purchases: DataFrame, customers: DataFrame, model_path: str, seed: int = 0) -> DataFrame:
+    """Predict the total of each purchase without one, with the best of the three models.
+
+    The models are fitted and compared as in the regression job. The one with the lowest error on the test rows is
+    saved to ``model_path``, which must not exist, and loaded from there to predict, as a later run would. Purchases
+    without an item count, or whose customer's age or salary isn't known, are left out; a purchase that was delivered
+    twice gets one row. -> trans_id, cust_id, model, predicted_total
+    """
+    rows = retail.purchase_features(purchases, customers)
+    models, metrics, _ = reg.fit_models(reg.split_by_key(reg.assemble_features(rows), seed=seed), seed)
+    errors = {r["model"]: r["rmse"] for r in metrics.collect()}
+    for name, rmse in sorted(errors.items()):
+        print(f"{name}: root mean squared error {rmse:.4f} on the test rows")
+    best = min(models, key=lambda name: errors.get(name, float("inf")))
+    models[best].save(model_path)
+    model = type(models[best]).load(model_path)
+    missing = reg.with_features(rows.where("trans_total IS NULL")).dropDuplicates(["trans_id"])
+    predicted = model.transform(reg.as_vectors(missing.select("trans_id", "cust_id", "features")))
+    return predicted.select("trans_id", "cust_id", F.lit(best).alias("model"), F.col("prediction").alias("predicted_total"))
+
+
+def missing_total_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted totals for the purchases of a folder of tables; the model stays under the checkpoint folder."""
+    purchases, customers = (load_table(spark, tables_dir, name) for name in ("purchases", "customers"))
+    return predict_missing_totals(purchases, customers, scratch_path(spark, "purchase-total-model"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -191,3 +192,34 @@ def test_table_jobs_match_numpy_lloyd(spark, folder, request):
         assert (sweep[k].rounds, sweep[k].converged) == (used_k, conv_k)
         assert sweep[k].cost == pytest.approx(float(((xy[:, None, :] - c_k[None, :, :]) ** 2).sum(-1).min(1).sum()),
                                               rel=1e-9)
+
+
+def test_seeds_of_a_table_full_of_copies(spark):
+    # One point makes up nearly all rows, so the first limit lets through too few different points.
+    rows = [(1, 5.0, 5.0)] * 4000 + [(i, float(i), 0.0) for i in range(2, 9)]
+    seeds = km.seed_centroids(_points(spark, rows).repartition(4), 5).collect()
+    order = sorted(range(1, 9), key=lambda i: hashlib.md5(f"0:{i}".encode()).hexdigest())
+    assert [r.point_id for r in sorted(seeds, key=lambda r: r.cluster)] == order[:5]
+    assert km.seed_centroids(_points(spark, rows), 20).count() == 8
+    assert km.seed_centroids(_points(spark, []), 5).collect() == []
+
+
+def test_plain_lines(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    lines = [f"{x},{y}" for x, y in rng.integers(0, 400, size=(300, 2))] + ["0.5,-2e1"] * 3 + ["7,7"] * 50
+    # Made-up lines that hold no two finite numbers.
+    unusable = ["", "3", "NaN,1", ",4", "1,2,3", "a,b", "1e999,2", " 1,2", "1d,2", "5,"]
+    (tmp_path / "in.txt").write_text("\n".join(lines + unusable) + "\n")
+    out = tmp_path / "out"
+    result = plans.kmeans_plain_lines_job(spark, str(tmp_path / "in.txt"), str(out), k=4, threshold=1)
+
+    order = sorted(set(lines), key=lambda line: hashlib.md5(f"0:{line}".encode()).hexdigest())
+    xy = np.array([[float(v) for v in line.split(",")] for line in lines])
+    init = [(c, *map(float, line.split(","))) for c, line in enumerate(order[:4])]
+    cents, _, used, _ = _numpy_converge(xy, init, 20, 1)
+    label = [f"C{c}" for c in ((xy[:, None, :] - cents[None]) ** 2).sum(-1).argmin(1)]
+    assert sorted(map(tuple, result.collect())) == sorted((c, x, y) for c, (x, y) in zip(label, xy))
+    read = lambda name: sorted(r.value for r in spark.read.text(str(out / name)).collect())
+    assert read("labelled") == sorted(f"{c},{line}" for c, line in zip(label, lines))
+    assert read("unusable") == sorted(unusable)
+    assert len(read(f"round-{used}")) == 4 and not (out / f"round-{used + 1}").exists()

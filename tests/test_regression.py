@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import regression as reg
 from kestrel.operators import retail
+from kestrel.plans import regression as plans
 from kestrel.sources.tables import load_table
 from tests.conftest import assert_same_rows
 
@@ -67,3 +68,30 @@ def test_table_models_predict_exactly_the_held_out_rows(spark, sf_dir):
         metrics = {r.model: r for r in job(spark, sf_dir).collect()}
         assert set(metrics) == {"linear", "tree", "gbt"}
         assert all(math.isfinite(m.rmse) and math.isfinite(m.mae) and m.rmse >= m.mae for m in metrics.values())
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_missing_totals_are_predicted(spark, folder, request, tmp_path):
+    base = request.getfixturevalue(folder)
+    purchases, customers = load_table(spark, base, "purchases"), load_table(spark, base, "customers")
+    found = plans.predict_missing_totals(purchases, customers, str(tmp_path / "model")).collect()
+    known = {r.id for r in customers.where("age IS NOT NULL AND salary IS NOT NULL").collect()}
+    missing = purchases.where("trans_total IS NULL AND item_num IS NOT NULL").collect()
+    assert sorted(r.trans_id for r in found) == sorted({r.trans_id for r in missing if r.cust_id in known}) and found
+    assert len({r.model for r in found}) == 1
+    # The prediction is close to what purchases with as many items usually cost.
+    usual = {r.item_num: r.mean for r in purchases.groupBy("item_num").agg(F.avg("trans_total").alias("mean")).collect()}
+    items = {r.trans_id: r.item_num for r in missing}
+    off = [abs(r.predicted_total - usual[items[r.trans_id]]) / usual[items[r.trans_id]] for r in found]
+    assert sum(off) / len(off) <= 0.5
+
+
+def test_the_saved_model_is_the_best_one(spark, tmp_path, capsys):
+    # Totals follow the age in a curve that only the trees can learn.
+    rows = spark.range(2000).selectExpr("id AS trans_id", "id % 83 + 18 AS cust_id", "pow(id % 83 - 40, 2) * 1.0D AS total", "id % 7 AS item_num")
+    purchases = rows.selectExpr("trans_id", "cust_id", "IF(trans_id % 100 = 0, NULL, total) AS trans_total", "item_num")
+    customers = spark.range(18, 101).selectExpr("id", "id AS age", "100 AS salary")
+    found = plans.predict_missing_totals(purchases.union(purchases.where("trans_id = 0")), customers, str(tmp_path / "model")).collect()
+    errors = {line.split(":")[0]: float(line.split()[-5]) for line in capsys.readouterr().out.splitlines() if "squared" in line}
+    assert len(found) == 20 and {r.model for r in found} == {min(errors, key=errors.get)} and len(errors) == 3
+    assert errors["linear"] > 2 * min(errors.values())
