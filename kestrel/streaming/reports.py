@@ -77,6 +77,18 @@ def dedup_visits(visits: DataFrame) -> DataFrame:
     return with_ids.unionByName(visits.where(F.col("access_id").isNull()))
 
 
+def friend_counts(friendships: DataFrame) -> DataFrame:
+    """Running number of friendships per person; every row counts at both ends. -> id, friend_count"""
+    ends = friendships.select(F.explode(F.array("person_a", "person_b")).alias("id"))
+    return ends.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("friend_count"))
+
+
+def read_friend_counts(spark: SparkSession, result_path: str, profiles: DataFrame) -> DataFrame:
+    """Every member with their current number of friendships, 0 without any. -> id, name, friend_count"""
+    counts = read_latest(spark, result_path, ["id"])
+    return profiles.select("id", "name").join(counts, "id", "left").fillna(0, ["friend_count"])
+
+
 def staged_people(spark: SparkSession, people: DataFrame) -> DataFrame:
     """The people table without copies, written once under the checkpoint folder and read back.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 from kestrel.operators import social
-from kestrel.sources.schemas import ACCESS_LOG
+from kestrel.sources.schemas import ACCESS_LOG, FRIENDSHIPS, PROFILES
 from kestrel.streaming import core, reports
 
 # Visits made up for the test: (access_id, by_who, what_page, access_type, access_time). Row 4
@@ -37,6 +37,38 @@ def test_counts_survive_a_restart_and_match_batch(spark, tmp_path):
     assert len(os.listdir(result)) >= 2
 
 
+def test_snapshots_keep_reads_short_and_right(spark, tmp_path):
+    source, result, checkpoint = (str(tmp_path / p) for p in ("src", "res", "chk"))
+    stream = lambda: reports.page_visit_counts(core.file_stream(spark, source, ACCESS_LOG))
+    for i in range(9):
+        _land(spark, source, [(i, 1, i % 3, "read", 5), (i, 1, i, "read", 5)])
+        if i % 4 == 0:
+            core.run_update(stream(), result, checkpoint, ["page_id"], snapshot_every=3)
+            rows = [(j, 1, page, "read", 5) for j in range(i + 1) for page in (j % 3, j)]
+            batch = social.page_visit_counts(spark.createDataFrame(rows, ACCESS_LOG))
+            latest = reports.read_page_visit_counts(spark, result)
+            assert _rows(latest) == _rows(batch)
+    # Batch 8 is in the last snapshot, so that is all a read opens.
+    assert {os.path.dirname(f).split("/res/")[1] for f in latest.inputFiles()} == {"_snapshots/batch=8"}
+    # The last batch is written again, as after a failure before its commit.
+    again = spark.read.parquet(os.path.join(result, "batch=8")).persist()
+    again.count()
+    core.changelog_writer(result, ["page_id"], 3)(again, 8)
+    assert _rows(reports.read_page_visit_counts(spark, result)) == _rows(batch)
+
+
+def test_friend_counts_follow_the_stream(spark, tmp_path):
+    source, result, checkpoint = (str(tmp_path / p) for p in ("src", "res", "chk"))
+    profiles = spark.createDataFrame([(i, f"M{i}", None, None, None) for i in range(5)], PROFILES)
+    # Made-up friendships: one is delivered twice, one has no second person, one is with oneself.
+    rows = [(1, 0, 1, 5, None), (1, 0, 1, 5, None), (2, 1, 0, 5, None), (3, 2, None, 5, None), (4, 3, 3, 5, None), (5, 2, 99, 5, None)]
+    for half in (rows[:3], rows[3:]):
+        spark.createDataFrame(half, FRIENDSHIPS).coalesce(1).write.mode("append").parquet(source)
+        core.run_update(reports.friend_counts(core.file_stream(spark, source, FRIENDSHIPS)), result, checkpoint, ["id"])
+    found = reports.read_friend_counts(spark, result, profiles)
+    assert _rows(found) == _rows(social.friend_counts(profiles, spark.createDataFrame(rows, FRIENDSHIPS)))
+
+
 def test_late_row_lowers_first_visit(spark, tmp_path):
     source, result, checkpoint = (str(tmp_path / p) for p in ("src", "res", "chk"))
     _land(spark, source, VISITS[:5])
