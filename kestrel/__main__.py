@@ -64,6 +64,13 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("social-reports", help="all social reports from raw headerless text files")
     for a in ("profiles", "friendships", "access_log", "output"):
         p.add_argument(a)
+    p.add_argument("--report", action="append", metavar="NAME[=VALUE]",
+                   help="only this report, with a value for its parameter; can be repeated")
+
+    p = sub.add_parser("contact-tracing", help="the three contact reports from CSV files with a header")
+    for a in ("people_csv", "infected_csv", "output"):
+        p.add_argument(a)
+    p.add_argument("--radius", type=float, default=6)
 
     p = sub.add_parser("shop-report", help="the shop report from CSV files with a header")
     for a in ("customers_csv", "purchases_csv", "output"):
@@ -104,6 +111,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     if args.job == "report":
         files.write_delimited(REPORTS[args.name](spark, args.tables_dir), args.output, sep=args.sep)
+    elif args.job == "social-reports" and args.report:
+        requests = {name: value if given else None for name, given, value in (r.partition("=") for r in args.report)}
+        social.requested_reports_from_text(spark, requests, args.profiles, args.friendships, args.access_log, args.output).show()
+    elif args.job == "contact-tracing":
+        proximity.contact_tracing_job(spark, args.people_csv, args.infected_csv, args.output, args.radius).show()
     elif args.job == "social-reports":
         social.social_reports_from_text(spark, args.profiles, args.friendships, args.access_log, args.output).show()
     elif args.job == "shop-report":

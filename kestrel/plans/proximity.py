@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import exposure, ordering, proximity
+from kestrel.session import saved
 from kestrel.sources import files
 from kestrel.sources.schemas import INFECTED, PEOPLE
 from kestrel.sources.tables import load_table
@@ -36,11 +40,26 @@ def every_nth_person(spark: SparkSession, tables_dir: str, step: int = 200) -> D
     return sampled.select("position", "id", "x", "y", "name", "age", "infected")
 
 
-def close_contacts_from_csv(spark: SparkSession, people_csv: str, infected_csv: str, radius: float = 6) -> DataFrame:
-    """The contact job over CSV files with a header line, as the tracing team receives them."""
-    people = files.read_csv_with_schema(spark, people_csv, PEOPLE)
-    infected = files.read_csv_with_schema(spark, infected_csv, INFECTED)
-    return proximity.close_contacts(people, infected, radius)
+def contact_tracing_job(spark: SparkSession, people_csv: str, infected_csv: str, out_dir: str, radius: float = 6) -> DataFrame:
+    """The three contact reports from CSV files with a header line, as the tracing team receives them.
+
+    Files may be joined end to end, so a header can stand anywhere. Each report is written as CSV with a header
+    to its own folder under ``out_dir``. -> report, rows, infected_people
+    """
+    people = saved(files.read_csv_drop_headers(spark, people_csv, PEOPLE), "people-staged")
+    infected = saved(files.read_csv_drop_headers(spark, infected_csv, INFECTED), "infected-staged")
+    reports = {
+        "close_contact_pairs": proximity.close_contacts(people, infected, radius),
+        "people_at_risk": proximity.people_at_risk(people, infected, radius),
+        "infected_contact_counts": proximity.contact_counts(people, radius),
+    }
+    sizes = []
+    for name, report in reports.items():
+        path = os.path.join(out_dir, name)
+        files.write_csv(report, path)
+        written = files.read_csv_with_schema(spark, path, report.schema)
+        sizes.append((name, *written.agg(F.count(F.lit(1)), F.count_distinct("infected_id")).first()))
+    return spark.createDataFrame(sizes, "report STRING, rows BIGINT, infected_people BIGINT")
 
 
 def exposure_chain_steps(spark: SparkSession, tables_dir: str, radius: float = 6) -> DataFrame:

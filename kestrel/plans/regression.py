@@ -70,7 +70,7 @@ def purchase_total_random_split(spark: SparkSession, tables_dir: str, seed: int
 def purchase_total_regression_job(spark: SparkSession, customers_csv: str, purchases_csv: str) -> DataFrame:
     """The regression job from CSV files with a header and inferred types."""
     customers = _normalise_customers(files.read_csv_inferred(spark, customers_csv))
-    purchases = _normalise_purchases(files.read_csv_inferred(spark, purchases_csv))
+    purchases = _normalise_purchases(files.read_csv_inferred(spark, purchases_csv, multi_line=True))
     assembled = reg.assemble_features(retail.purchase_features(purchases, customers))
     metrics, counts = reg.fit_and_score(reg.split_by_key(assembled))
     print(f"rows: {counts['all']}, train: {counts['train']}, test: {counts['test']}")

@@ -85,16 +85,17 @@ def retail_report_job(spark: SparkSession, customers_csv: str, purchases_csv: st
     Capped purchases, cohort totals and dominance pairs are written as CSV with a header; each
     write fails if its folder exists. Spend by basket size is shown to the client. Later steps
     read the files written by earlier ones, so each step's input is what the report says it is.
+    Descriptions of purchases may hold line breaks.
     -> report, rows
     """
     customers = _normalise_customers(files.read_csv_inferred(spark, customers_csv))
-    purchases = _normalise_purchases(files.read_csv_inferred(spark, purchases_csv))
+    purchases = _normalise_purchases(files.read_csv_inferred(spark, purchases_csv, multi_line=True))
     capped_path = os.path.join(out_dir, "capped_purchases")
     cohort_path = os.path.join(out_dir, "young_cohort")
     pairs_path = os.path.join(out_dir, "dominance_pairs")
 
     files.write_csv(retail.purchases_up_to(purchases, max_total), capped_path)
-    capped = files.read_csv_with_schema(spark, capped_path, purchases.schema)
+    capped = files.read_csv_with_schema(spark, capped_path, purchases.schema, multi_line=True)
     # Shown and counted: kept after the first computation (rebuilt from its lineage if lost).
     by_size = retail.spend_by_item_count(capped, max_total).persist()
     try:

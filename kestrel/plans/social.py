@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -183,17 +184,61 @@ def stage_as_parquet(spark: SparkSession, df: DataFrame, label: str) -> DataFram
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _staged_text(spark: SparkSession, profiles_path: str, friendships_path: str, access_log_path: str) -> dict[str, DataFrame]:
+    """The three raw files, each parsed once and staged as Parquet; several reports then read it column-pruned."""
+    return {name: stage_as_parquet(spark, files.read_delimited(spark, path, schema), f"{name}-staged")
+            for name, path, schema in (("profiles", profiles_path, PROFILES), ("friendships", friendships_path, FRIENDSHIPS),
+                                       ("access_log", access_log_path, ACCESS_LOG))}
+
+
 def social_reports_from_text(spark: SparkSession, profiles_path: str, friendships_path: str, access_log_path: str,
                              out_dir: str) -> DataFrame:
-    """The social job from raw headerless comma-separated files read with their fixed schemas.
-
-    Each file is parsed once and staged as Parquet; several reports then read it column-pruned.
+    """The social job from raw headerless comma-separated files read with their fixed schemas."""
+    tables = _staged_text(spark, profiles_path, friendships_path, access_log_path)
+    return write_social_reports(spark, tables["profiles"], tables["friendships"], tables["access_log"], out_dir)
+
+
+# Reports that can be asked for by name: function, the tables it takes, and its parameter with its type, if any.
+REQUESTABLE = {
+    "page_visit_counts": (social.page_visit_counts, ["access_log"], None),
+    "top_visited_pages_report": (social.top_visited_pages, ["access_log", "profiles"], ("n", int)),
+    "least_visited_pages_report": (social.least_visited_pages, ["access_log"], ("n", int)),
+    "nationality_counts_report": (social.count_by_nationality, ["profiles"], None),
+    "nationality_members_report": (social.profiles_by_nationality, ["profiles"], ("nationality", str)),
+    "nationality_members_full_rows": (partial(social.profiles_by_nationality, columns=None), ["profiles"], ("nationality", str)),
+    "friendship_degrees": (social.degrees, ["friendships"], None),
+    "friend_counts_report": (social.friend_counts, ["profiles", "friendships"], None),
+    "friend_counts_with_unknown_ids": (partial(social.friend_counts, keep_unknown=True), ["profiles", "friendships"], None),
+    "above_average_friends_report": (social.above_average_degree, ["friendships", "profiles"], None),
+    "visitor_activity_report": (social.user_activity, ["access_log"], None),
+    "late_first_visit_report": (social.first_access_after, ["access_log", "profiles"], ("threshold", int)),
+    "unvisited_friends_directed_report": (social.unvisited_friends_directed, ["friendships", "access_log", "profiles"], None),
+    "unvisited_friends_symmetric_report": (social.unvisited_friends_symmetric, ["friendships", "access_log", "profiles"], None),
+}
+
+
+def requested_reports_from_text(spark: SparkSession, requests: dict[str, str | None], profiles_path: str, friendships_path: str,
+                                access_log_path: str, out_dir: str) -> DataFrame:
+    """Run the reports named in ``requests``, each with the value given for its parameter, from the three raw files.
+
+    Without a value a report uses its default. Each is written as headerless comma-separated text to its own
+    folder under ``out_dir``. -> report, parameter, rows
     """
-    inputs = [stage_as_parquet(spark, files.read_delimited(spark, path, schema), label)
-              for path, schema, label in ((profiles_path, PROFILES, "profiles-staged"),
-                                          (friendships_path, FRIENDSHIPS, "friendships-staged"),
-                                          (access_log_path, ACCESS_LOG, "access-log-staged"))]
-    return write_social_reports(spark, *inputs, out_dir)
+    for name, value in requests.items():
+        if name not in REQUESTABLE:
+            raise ValueError(f"there is no report {name}; choose from {', '.join(sorted(REQUESTABLE))}")
+        if value is not None and REQUESTABLE[name][2] is None:
+            raise ValueError(f"{name} takes no parameter")
+    tables = _staged_text(spark, profiles_path, friendships_path, access_log_path)
+    sizes = []
+    for name, value in requests.items():
+        function, inputs, parameter = REQUESTABLE[name]
+        given = {} if value is None else {parameter[0]: parameter[1](value)}
+        report = function(*[tables[x] for x in inputs], **given)
+        target = output_folder(out_dir, name)
+        files.write_delimited(report, target)
+        sizes.append((name, value, spark.read.text(target).count()))
+    return spark.createDataFrame(sizes, "report STRING, parameter STRING, rows BIGINT")
 
 
 SOCIAL_REPORTS_JOB_SQL = "\nUNION ALL\n".join(

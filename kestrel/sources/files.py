@@ -33,30 +33,31 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     return rows.where(F.xxhash64(*rows.columns) >= F.lit(-2**63)) if strict else rows
 
 
-def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV with a header line: names from the header, types inferred from the values.
 
-    With ``multi_line`` (the default) quoted values may hold line breaks, and Spark then reads
-    each file in one task; inputs without such values can pass False so large files are split.
+    Large files are split over many tasks. With ``multi_line`` quoted values may hold line breaks, and Spark
+    then reads each file in one task.
     """
     return (spark.read.option("header", True).option("inferSchema", True)
             .option("escape", '"').option("multiLine", multi_line).csv(path))
 
 
-def read_csv_with_schema(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+def read_csv_with_schema(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """CSV with a header line and a fixed schema; quoted fields may hold separators and (with
     ``multi_line``, read one task per file) line breaks."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("multiLine", multi_line).option("mode", "PERMISSIVE").csv(path))
 
 
-def read_csv_drop_headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_drop_headers(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Quoted CSV made of several files joined end to end: every line equal to the header is
-    dropped, not only the first. Fields are read as text, header copies filtered out, then cast."""
+    dropped, not only the first. Fields are read as text, header copies filtered out, then cast.
+    ``multi_line`` is as in ``read_csv_inferred``."""
     names = [f.name for f in schema.fields]
     as_text = StructType([StructField(n, StringType(), True) for n in names])
     raw = (spark.read.schema(as_text).option("header", False).option("escape", '"')
-           .option("multiLine", True).csv(path))
+           .option("multiLine", multi_line).csv(path))
     is_header = F.lit(True)
     for n in names:
         is_header = is_header & (F.col(n) == F.lit(n))

@@ -67,7 +67,7 @@ def test_csv_round_trip_keeps_awkward_text_and_refuses_overwrite(spark, tmp_path
     for name in before:
         if name.startswith("part-") and os.path.getsize(os.path.join(target, name)):
             assert open(os.path.join(target, name)).readline().startswith("trans_id,cust_id")
-    back = files.read_csv_with_schema(spark, target, PURCHASES)
+    back = files.read_csv_with_schema(spark, target, PURCHASES, multi_line=True)
     assert sorted(map(tuple, back.collect())) == sorted(rows, key=lambda r: r[0])
 
 
