@@ -9,14 +9,18 @@ plan is a short table of (length, ranks, sequences, offset) that every task appl
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kestrel.llm.running import running_before
 from kestrel.llm.text import read_table, text_or_empty
@@ -25,46 +29,55 @@ from kestrel.session import scratch_path
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Tokenised words kept by each Python worker.
-CACHED_WORDS = 400_000
+# How byte-level tokenizers cut a text before they merge bytes.
+BYTE_LEVEL_PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CHUNK_ROWS = 100_000
 RANK_BITS = 44
 
 
-class CachedTokenizer(dict):
-    """Token ids of texts as little-endian 32-bit bytes, with a memory for words.
+def byte_tokens(path: str) -> dict[bytes, int] | None:
+    """The tokens of a byte-level tokenizer file by their bytes, if its merges are ordered like their ids.
 
-    A byte-level tokenizer never joins a space that is followed by other text to what stands before it.
-    So a text may be cut before such spaces, and words that come again need not be tokenised again.
+    Such a file can be read as a ranking of byte strings. None for tokenizers of another kind.
     """
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    kind, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    if settings.get("normalizer") or kind.get("type") != "ByteLevel" or kind.get("add_prefix_space") or not kind.get("use_regex"):
+        return None
+    # Printable bytes stand for themselves in the file, and the others for the characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printable)))}
+    special = {token["content"] for token in settings["added_tokens"]}
+    vocabulary = {token: i for token, i in model["vocab"].items() if token not in special}
+    merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    in_order = all(a < b for a, b in zip(merged, merged[1:]))
+    return {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items()} if in_order else None
 
-    def __init__(self, path: str):
-        import re
 
-        from tokenizers import Tokenizer
+class TextEncoder:
+    """Token ids of texts as little-endian 32-bit bytes. Special tokens in a text are ordinary text."""
 
-        super().__init__()
+    def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.odd_space = re.compile(r" (?=\s)").search
-        self.cut = re.compile(r"(?= \S)").split
+        tokens = byte_tokens(path)
+        self.fast = tokens and tiktoken.Encoding("corpus", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=tokens, special_tokens={})
 
-    def _encode(self, text: str) -> bytes:
+    def ids(self, text: str) -> bytes:
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+            except ValueError:
+                # Its pattern gives up on hundreds of thousands of blanks in a row.
+                pass
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self._encode(" " + word)
-        return ids
 
-    def ids(self, text: str) -> bytes:
-        if self.odd_space(text):
-            first, *rest = self.cut(text)
-            rest = [word[1:] for word in rest]
-        else:
-            first, *rest = text.split(" ")
-        return self._encode(first) + b"".join([self[word] for word in rest])
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder for each Python worker, which runs many tasks."""
+    return TextEncoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end: int = END_OF_DOCUMENT) -> DataFrame:
@@ -79,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CachedTokenizer(tokenizer_path)
+        tokenizer = text_encoder(tokenizer_path)
         for batch in batches:
             for part in (batch.slice(i, 512) for i in range(0, len(batch), 512)):
                 row, piece, start, ids = [], [], [], []

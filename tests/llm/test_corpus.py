@@ -159,19 +159,21 @@ def test_packed_sequences_hold_the_tokens_of_documents_that_share_an_id(spark):
     for r in packing.pack_documents(frame, file, 16).collect():
         sequences.setdefault(r.sequence_id, []).append((r.offset, bytes(r.ids)))
     packed = b"".join(ids for pieces in sequences.values() for _, ids in sorted(pieces))
-    tokenizer = packing.CachedTokenizer(file)
+    tokenizer = packing.TextEncoder(file)
     want = b"".join(tokenizer.ids(t) + bytes(4) for t in texts)
     tokens = lambda ids: Counter(ids[k:k + 4] for k in range(0, len(ids), 4))
     assert tokens(packed) == tokens(want)
     assert all(sum(len(ids) for _, ids in pieces) <= 4 * 16 for pieces in sequences.values())
 
 
-@pytest.mark.parametrize("text", ["a  b", "a   b", " a", "a ", "a \n b", "a\n\n b  ", "\x1c \x1c a", "it's 's  'll x"])
-def test_cached_tokens_equal_whole_text_tokens(text):
+@pytest.mark.parametrize("text", ["a  b", "a   b", " a", "a ", "a \n b", "a\n\n b  ", "\x1c \x1c a", "it's 's  'll x",
+                                  "I'LL ½٣ é́ 👩‍🚀<|endoftext|>\x00\x85", " " * 400_000 + "x", "ab" * 200_000])
+def test_fast_tokens_equal_the_tokenizer_s(text):
     from os import environ, path
 
-    tokens = packing.CachedTokenizer(path.join(environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
-    assert tokens.ids(text) == tokens._encode(text)
+    tokens = packing.TextEncoder(path.join(environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    want = tokens.tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokens.fast and tokens.ids(text) == b"".join(i.to_bytes(4, "little") for i in want)
 
 
 def test_packing_is_near_the_bound():
