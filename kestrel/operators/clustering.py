@@ -25,6 +25,8 @@ from kestrel.functions import hash_rank_text, md5_prefix_number, squared_distanc
 from kestrel.session import checkpoint_root
 
 Centroids = list[tuple[int, float, float]]
+# Points in a tile of the silhouette; a task holds two tiles.
+LARGEST_TILE = 50_000
 
 
 # ---------------------------------------------------------------------------------------------
@@ -297,16 +299,20 @@ def _tile_sums(subjects: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True)
 
 
-def cluster_distance_sums(subjects: DataFrame, others: DataFrame, tile_rows: int = 2000) -> DataFrame:
+def cluster_distance_sums(subjects: DataFrame, others: DataFrame, tile_rows: int | None = None) -> DataFrame:
     """For each subject point and each cluster: total distance to that cluster's other points.
 
     Inputs have point_id, x, y, cluster. Subjects are cut into tiles of about ``tile_rows``
     points, others likewise; each (subject tile, other tile) pair is one cogroup, so a task holds
-    two tiles and the work spreads over (tiles)^2 tasks.
+    two tiles and the work spreads over (tiles)^2 tasks. Every point is copied once for each tile of the other
+    side, so by default tiles are as large as they can be while all cores have work.
     -> point_id, cluster, other_cluster, dist_sum, others
     """
-    n_sub = max(1, math.ceil(subjects.count() / tile_rows))
-    n_oth = max(1, math.ceil(others.count() / tile_rows))
+    sizes = subjects.count(), others.count()
+    if tile_rows is None:
+        each_side = math.isqrt(2 * subjects.sparkSession.sparkContext.defaultParallelism) + 1
+        tile_rows = min(LARGEST_TILE, max(1000, max(sizes) // each_side + 1))
+    n_sub, n_oth = (max(1, math.ceil(size / tile_rows)) for size in sizes)
     sub_tiles = (subjects.withColumn("_t", F.pmod(F.xxhash64("point_id"), F.lit(n_sub)))
                  .withColumn("pair", F.explode(F.sequence(F.col("_t") * n_oth, F.col("_t") * n_oth + (n_oth - 1))))
                  .select("pair", "point_id", "x", "y", "cluster"))
@@ -343,9 +349,10 @@ def silhouette_from_sums(sums: DataFrame) -> DataFrame:
     return per_point.select("point_id", "cluster", a.alias("a"), "b", score.alias("score"))
 
 
-def silhouette(assigned: DataFrame, tile_rows: int = 2000) -> DataFrame:
+def silhouette(assigned: DataFrame, tile_rows: int | None = None) -> DataFrame:
     """Exact silhouette of every distinct point. Input: point_id, x, y, cluster."""
-    pts = assigned.select("point_id", "x", "y", "cluster").dropDuplicates(["point_id"])
+    checkpoint_root(assigned.sparkSession)
+    pts = assigned.select("point_id", "x", "y", "cluster").dropDuplicates(["point_id"]).checkpoint()
     return silhouette_from_sums(cluster_distance_sums(pts, pts, tile_rows))
 
 
@@ -361,7 +368,7 @@ def silhouette_by_cluster(scores: DataFrame) -> DataFrame:
 
 
 def silhouette_estimate(assigned: DataFrame, sample_size: int = 4000, seed: int = 0,
-                        tile_rows: int = 2000) -> DataFrame:
+                        tile_rows: int | None = None) -> DataFrame:
     """Mean silhouette estimated from a repeatable hash sample of about ``sample_size`` points,
     each scored exactly against all points. -> points, mean_silhouette
 
@@ -371,7 +378,8 @@ def silhouette_estimate(assigned: DataFrame, sample_size: int = 4000, seed: int
     sample size is binomial around ``sample_size``; with sample_size >= points every point is
     scored and the estimate is exact.
     """
-    pts = assigned.select("point_id", "x", "y", "cluster").dropDuplicates(["point_id"])
+    checkpoint_root(assigned.sparkSession)
+    pts = assigned.select("point_id", "x", "y", "cluster").dropDuplicates(["point_id"]).checkpoint()
     points = pts.count()
     fraction = min(1.0, sample_size / max(points, 1))
     threshold = int(math.ceil(fraction * (1 << 32)))

@@ -134,9 +134,10 @@ def kmeans_durable(spark: SparkSession, points: DataFrame, state_dir: str, k: in
 
     On start it looks for the last completely saved round in ``state_dir`` and continues from
     it, so a stopped job never repeats a saved round. ``max_new_rounds`` bounds the rounds run
-    in this call (a time-boxed run). Returns (all saved rounds 1..rounds read back, the rounds
-    run by this call).
+    in this call (a time-boxed run). Runs with another k or seed have their own folder in ``state_dir``.
+    Returns (all saved rounds 1..rounds read back, the rounds run by this call).
     """
+    state_dir = os.path.join(state_dir, f"k{k}-seed{seed}")
     done = saved_rounds(spark, state_dir, rounds)
     ran: list[int] = []
 
@@ -178,6 +179,19 @@ def kmeans_resume_from_round(spark: SparkSession, tables_dir: str, k: int = 5, r
     return result
 
 
+def kmeans_resume_at_stop_round(spark: SparkSession, tables_dir: str, stop_round: int = 3, k: int = 5, rounds: int = 10,
+                                seed: int = 0) -> DataFrame:
+    """Fixed-round k-means that a first run leaves after ``stop_round`` and a second one finishes.
+
+    Apart from ``run``, the rows are those of an uninterrupted run. -> round, cluster, x, y, size, run
+    """
+    state_dir = scratch_path(spark, "kmeans-rounds")
+    points = _points(spark, tables_dir)
+    _, first = kmeans_durable(spark, points, state_dir, k, rounds, seed, max_new_rounds=stop_round)
+    result, second = kmeans_durable(spark, points, state_dir, k, rounds, seed)
+    return result.withColumn("run", F.when(F.col("round").isin(first), 1).when(F.col("round").isin(second), 2))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs with paths as arguments
 # ---------------------------------------------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import regression as reg
 from kestrel.operators import retail
 from kestrel.plans.retail import _normalise_customers, _normalise_purchases
-from kestrel.session import scratch_path
+from kestrel.session import saved, scratch_path
 from kestrel.sources import files
 from kestrel.sources.tables import load_table
 
@@ -58,7 +58,8 @@ def purchase_total_regression(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def purchase_total_random_split(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """The same job with Spark's seeded random 80/20 split (which depends on partitioning)."""
-    assembled = _assembled(spark, tables_dir)
+    # Both sides of the split read the joined rows, and must read the same ones.
+    assembled = saved(_assembled(spark, tables_dir), "assembled-purchases")
     train, test = assembled.randomSplit([0.8, 0.2], seed=seed)
     marked = (train.withColumn("split", F.lit("train"))
               .unionByName(test.withColumn("split", F.lit("test"))))

@@ -1,8 +1,8 @@
 """Session settings and the shared scratch folder.
 
 Jobs that must cut lineage or save intermediate state use the folder named by the session's
-``spark.checkpoint.dir``: on a cluster that is a shared, durable location. Only when the setting
-is missing (a local run or a test) is a fresh local folder created and registered.
+``spark.checkpoint.dir``: on a cluster that is a shared, durable location, and must be set. Only in a
+local run or a test is a fresh local folder created and registered when it is missing.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registering a fresh local one only if none is set."""
+    """The session's checkpoint folder; a local run without one gets a fresh local folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -66,6 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if spark.sparkContext.master != "local" and not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="kestrel-checkpoint-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -136,6 +136,20 @@ def test_resume_gives_the_uninterrupted_result(spark, sf_dir, tmp_path):
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, straight.collect()))
 
 
+@pytest.mark.parametrize("stop_round", [0, 3, 10])
+def test_every_stop_round_gives_the_same_rows(spark, sf_dir, stop_round):
+    rows = plans.kmeans_resume_at_stop_round(spark, sf_dir, stop_round).collect()
+    assert {(r.round, r.run) for r in rows} == {(i, 1 if i <= stop_round else 2) for i in range(1, 11)}
+    assert sorted(tuple(r)[:5] for r in rows) == sorted(map(tuple, plans.kmeans_fixed_rounds(spark, sf_dir).collect()))
+
+
+def test_saved_rounds_of_another_k_or_seed_are_not_continued(spark, sf_dir, tmp_path):
+    points = load_table(spark, sf_dir, "points")
+    for k, seed in ((5, 0), (4, 0), (5, 1)):
+        rounds, ran = plans.kmeans_durable(spark, points, str(tmp_path), k, 2, seed)
+        assert ran == [1, 2] and rounds.count() == 2 * k
+
+
 def test_many_centroids_assign_like_numpy(spark):
     rng = np.random.default_rng(11)
     xy = rng.integers(0, 1000, size=(2000, 2)).astype(float)
