@@ -5,12 +5,12 @@ worth counting come from min-hash bands. The shingles' global order, by hash, is
 fragment's share of a pair's overlap is counted apart, and the shares are added up per pair. A document's
 shingles and a popular partner's work are thereby spread over as many tasks as there are fragments.
 
-Large groups of near copies are not compared pair by pair. First every class is compared with one leader,
-the best connected class it shares bands with, which joins most of a group. Of the classes that are still
-apart, one whose shingles mostly occur nowhere else cannot reach the similarity with any other and is done.
-What is left is compared with the class of its bands that has the most shingles in common with others, which
-is the one closest to a group's original. Last, classes that are still apart are compared if they share one
-of their rarest shingles: two sets that agree in all but a few shingles cannot differ in all their rarest.
+Large groups of near copies are not compared pair by pair. Every class has a home: the best connected class
+of its bands. All classes are compared with their home, and the shingles in which they differ from it are
+kept. Two classes of one home that do not both reach the similarity with it can reach it with each other only
+if they share enough of these differences, so they are compared only if they share one of the rarest and
+enough of the rest occur in other classes. Copies with edits of their own share none. Classes of different homes are compared if they share a band and one of
+their rarest shingles: two sets that agree in all but a few shingles cannot differ in all their rarest.
 """
 
 from __future__ import annotations
@@ -102,16 +102,19 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(shared, pa.int64())], names=["a", "b", "shared"])
 
 
+def _with_fragments(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """One row for each of ``pairs`` (a, b) and fragment, with both classes' shingles."""
+    side = lambda name: fragments.select(F.col("class").alias(name), "fragment", F.col("hashes").alias(f"hashes_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
+
+
 def similar_pairs(pairs: DataFrame, fragments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets reach the similarity; overlaps are counted per fragment."""
-    side = lambda name: fragments.select(F.col("class").alias(name), "fragment", F.col("hashes").alias(f"hashes_{name}"))
     size = lambda name: sizes.select(F.col("class").alias(name), F.col("n_shingles").alias(f"size_{name}"))
     sized = pairs.join(size("a"), "a").join(size("b"), "b").where(
         F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
     )
-    partial_counts = sized.select("a", "b").join(side("a"), "a").join(side("b"), ["b", "fragment"]).mapInArrow(
-        _overlaps, "a long, b long, shared long"
-    )
+    partial_counts = _with_fragments(sized.select("a", "b"), fragments).mapInArrow(_overlaps, "a long, b long, shared long")
     shared = partial_counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
     return shared.join(sized, ["a", "b"]).where(
         F.col("shared") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("shared")) * percent
@@ -124,24 +127,84 @@ def _saved(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _leaders(lists: DataFrame) -> DataFrame:
-    """The leader of each band: the class that meets the most others in all its bands."""
+def _homes(lists: DataFrame) -> DataFrame:
+    """The home of each class: the class that meets the most others in most of its bands, or that one's own home."""
     met = lists.groupBy("band").agg(F.count(F.lit(1)).alias("met"))
     known = lists.join(met, "band").groupBy("class").agg(F.sum("met").alias("met"))
-    return lists.join(known, "class").groupBy("band").agg(F.max(F.struct("met", "class")).alias("most")).select(
-        "band", F.col("most.class").alias("leader")
-    )
+    leaders = lists.join(known, "class").groupBy("band").agg(F.max(F.struct("met", "class")).alias("most"))
+    votes = lists.join(leaders, "band").groupBy("class", "most").count()
+    homes = _saved(votes.groupBy("class").agg(F.max(F.struct("count", "most")).alias("best")).select("class", F.col("best.most.class").alias("home")), "homes")
+    for _ in range(2):
+        onward = homes.where("class != home").select(F.col("class").alias("home"), F.col("home").alias("next"))
+        homes = homes.join(onward, "home", "left").select("class", F.coalesce("next", "home").alias("home"))
+    return _saved(homes, "homes")
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes, missing, edits = [], [], []
+        for x, y in zip(batch["hashes_a"], batch["hashes_b"]):
+            home, own = x.values.to_numpy(), y.values.to_numpy()
+            lost = np.setdiff1d(home, own, assume_unique=True)
+            sizes.append(len(own))
+            missing.append(len(lost))
+            edits.append(np.r_[lost, np.setdiff1d(own, home, assume_unique=True)])
+        yield pa.RecordBatch.from_arrays(
+            [batch["b"], batch["a"], pa.array(sizes, pa.int64()), pa.array(missing, pa.int64()), pa.array(edits, pa.list_(pa.int64()))],
+            names=["class", "home", "size", "missing", "edits"],
+        )
+
 
+def _compared_with_home(homes: DataFrame, fragments: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The differences of each class from its home, per fragment, and the verdict over all fragments.
 
-def _labelled(lists: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows (band, class) with the component of each class; a class without links is its own."""
-    labels = connected_components(links).withColumnRenamed("node", "class")
-    return lists.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class"))
+    With m shingles missing and n added, classes A and B of home H have |H| - mA - mB + common shingles in
+    their intersection, where common counts the differences they share. So they link only if
+    (100 + percent) * common >= weight of B + gap of A, where weight = 100 m + percent n, and gap is what A
+    lacks to the similarity with H: over 0 if it is too far, else the class is ``near``. The sum is the same
+    with A and B exchanged.
+    """
+    pairs = homes.where("class != home").select(F.col("home").alias("a"), F.col("class").alias("b"))
+    differing = _saved(
+        _with_fragments(pairs, fragments).mapInArrow(_differences, "class long, home long, size long, missing long, edits array<long>"), "differences"
+    )
+    sums = differing.groupBy("class", "home").agg(
+        F.sum("size").alias("size"), F.sum("missing").alias("missing"), F.sum(F.size("edits")).alias("edits")
+    ).withColumn("added", F.col("edits") - F.col("missing"))
+    shared = F.col("size") - F.col("added")
+    verdicts = sums.select(
+        "class", "home", "edits", (F.col("missing") * 100 + F.col("added") * percent).alias("weight"),
+        ((F.col("size") + F.col("missing")) * percent - shared * 100).alias("gap"),
+    ).withColumn("near", F.col("gap") <= 0)
+    return differing, _saved(verdicts, "verdicts")
+
+
+def _by_rarest_differences(differing: DataFrame, verdicts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one home, not both near it, that share a rare difference and have enough that can be common."""
+    open_homes = verdicts.groupBy("home").agg(F.count(F.lit(1)).alias("n"), F.min("near").alias("all_near")).where("n > 1 AND NOT all_near")
+    known = verdicts.join(open_homes.select("home"), "home", "left_semi").drop("home")
+    rows = differing.select("class", "home", F.explode("edits").alias("shingle")).join(known, "class")
+    counts = rows.groupBy("home", "shingle").agg(F.count(F.lit(1)).alias("met"), F.min("near").alias("all_near"))
+    of_class = Window.partitionBy("class")
+    # A partner's gap is over 0, so more than weight / (100 + percent) differences are common: the rest may be left out.
+    rare = F.row_number().over(of_class.orderBy("met", "shingle")) <= F.col("edits") - F.floor(F.col("weight") / (100 + percent))
+    most = F.sum(F.when(F.col("met") > 1, 100 + percent).otherwise(0)).over(of_class)
+    keys = _saved(
+        rows.join(counts, ["home", "shingle"]).withColumns({"rare": rare, "most": most})
+        .where("met > 1 AND NOT all_near AND most > weight AND (rare OR NOT near)")
+        .select("home", "shingle", "class", "near", "rare", "weight", "gap", "most"), "difference-keys",
+    )
+    # A class near the home meets all differences of those far from it; two far ones meet in their rarest.
+    meets = F.when(F.col("rare"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    far = keys.where("NOT near").select("home", "shingle", F.explode(meets).alias("near"), F.col("class").alias("b"), F.col("gap").alias("gap_b"), F.col("most").alias("most_b"))
+    met = keys.where("rare").withColumnRenamed("class", "a").join(far, ["home", "shingle", "near"])
+    return met.where("(near OR a < b) AND weight + gap_b <= least(most, most_b)").select("a", "b").distinct()
 
 
 def _still_apart(labelled: DataFrame) -> DataFrame:
-    """The rows (band, class, label) of bands whose classes are not all in one component."""
-    apart = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    """The rows (band, class, home, label) of bands with more than one home and more than one component."""
+    ends = [f(c).alias(f"{name}_{c}") for c in ("home", "label") for name, f in (("low", F.min), ("high", F.max))]
+    apart = labelled.groupBy("band").agg(*ends).where("low_home != high_home AND low_label != high_label")
     return labelled.join(apart.select("band"), "band", "left_semi")
 
 
@@ -165,20 +228,42 @@ def _within_reach(left: DataFrame, fragments: DataFrame, classes: DataFrame, per
     smallest = sized.groupBy("band").agg(F.min("n_shingles").alias("smallest"))
     both = F.col("n_shingles") + F.greatest("smallest", F.col("n_shingles") * percent / 100)
     needed = sized.join(smallest, "band").withColumn("need", F.ceil(both * percent / (100 + percent)))
-    return _still_apart(needed.where("common >= need").select("band", "class", "label", "common", "n_shingles", "need"))
+    return _still_apart(needed.where("common >= need").select("band", "class", "home", "label", "n_shingles", "need"))
 
 
 def _by_rarest_shingles(left: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Each class of ``left`` with its rarest shingles, as (band, class, label) with the shingle as band.
+    """Each class of ``left`` with its rarest shingles, as (band, class, home, label) with the shingle as band.
 
     Of n shingles, of which a partner must have ``need``, the n - need + 1 rarest hold at least one that
     the partner has among its own rarest.
     """
-    known = left.groupBy("class").agg(F.min("need").alias("need"), F.first("n_shingles").alias("n"), F.first("label").alias("label"))
-    rows = fragments.join(known, "class").select("class", "label", "n", "need", F.explode("hashes").alias("band"))
+    known = left.groupBy("class").agg(F.min("need").alias("need"), F.first("n_shingles").alias("n"), F.first("home").alias("home"), F.first("label").alias("label"))
+    rows = fragments.join(known, "class").select("class", "home", "label", "n", "need", F.explode("hashes").alias("band"))
     counts = rows.groupBy("band").agg(F.count(F.lit(1)).alias("met"))
     rank = F.row_number().over(Window.partitionBy("class").orderBy("met", "band"))
-    return rows.join(counts, "band").withColumn("rank", rank).where("rank <= n - need + 1 AND met > 1").select("band", "class", "label")
+    return rows.join(counts, "band").withColumn("rank", rank).where("rank <= n - need + 1 AND met > 1").select("band", "class", "home", "label")
+
+
+def _class_labels(lists: DataFrame, fragments: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The component (class, label) of each class in ``lists`` (band, class)."""
+    homes = _homes(lists)
+    differing, verdicts = _compared_with_home(homes, fragments, percent)
+    links = verdicts.where("near").select(F.col("home").alias("a"), F.col("class").alias("b")).union(
+        similar_pairs(_by_rarest_differences(differing, verdicts, percent), fragments, classes, percent)
+    )
+    found = connected_components(links).withColumnRenamed("node", "class")
+    labels = _saved(homes.join(found, "class", "left").select("class", "home", F.coalesce("label", "class").alias("label")), "labels")
+    left = _saved(_within_reach(_still_apart(lists.join(labels, "class")), fragments, classes, percent), "open-bands")
+    left = _saved(_still_apart(_by_rarest_shingles(left, fragments)), "rare-shingles")
+    other = left.select("band", F.col("class").alias("b"), F.col("home").alias("home_b"), F.col("label").alias("label_b"))
+    pairs = left.withColumnRenamed("class", "a").join(other, "band").where("a < b AND home != home_b AND label != label_b").select("a", "b").distinct()
+    # Only components are joined further: the links inside them are done with.
+    of = lambda name: labels.select(F.col("class").alias(name), F.col("label").alias(f"label_{name}"))
+    across = similar_pairs(pairs, fragments, classes, percent).join(of("a"), "a").join(of("b"), "b")
+    merged = connected_components(across.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+    return labels.join(merged.select(F.col("node").alias("label"), F.col("label").alias("merged")), "label", "left").select(
+        "class", F.coalesce("merged", "label").alias("label")
+    )
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -208,23 +293,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
         "shingle-fragments",
     )
 
-    leaders = _leaders(lists)
-    led = lists.join(leaders, "band").where("class != leader").groupBy("class", "leader").count()
-    best = led.groupBy("class").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    links = _saved(similar_pairs(best.select(F.col("leader").alias("a"), F.col("class").alias("b")), fragments, classes, percent), "links")
-    left = _saved(_within_reach(_still_apart(_labelled(lists, links)), fragments, classes, percent), "open-bands")
-    nearest = left.groupBy("band").agg(F.max(F.struct("common", "class", "label")).alias("near")).select("band", "near")
-    second = left.join(nearest, "band").where("label != near.label").select(F.col("near.class").alias("a"), F.col("class").alias("b")).distinct()
-    links = links.union(_saved(similar_pairs(second, fragments, classes, percent), "links"))
-    left = _still_apart(_labelled(left.select("band", "class", "n_shingles", "need"), links))
-    left = _still_apart(_by_rarest_shingles(left, fragments))
-    other = left.select("band", F.col("class").alias("b"), F.col("label").alias("label_b"))
-    pairs = left.withColumnRenamed("class", "a").join(other, "band").where("a < b AND label != label_b").select("a", "b").distinct()
-    links = links.union(_saved(similar_pairs(pairs, fragments, classes, percent), "links"))
-    labels = connected_components(links)
-    labelled = classes.select("class").join(labels.withColumnRenamed("node", "class"), "class", "left").select(
-        "class", F.coalesce("label", "class").alias("label")
-    )
+    labels = _class_labels(lists, fragments, classes, percent)
+    labelled = classes.select("class").join(labels, "class", "left").select("class", F.coalesce("label", "class").alias("label"))
     # The smallest document of each class, then of each component: no group is gathered.
     nulls_last = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("inf")))
     smallest = shingled.groupBy("class").agg(F.min("doc_id").alias("first"), F.min_by("row", nulls_last).alias("row"))
