@@ -4,10 +4,10 @@ Only the k centroids travel to the driver: each round is one aggregation over th
 combined per partition (k partial sums per task) before a k-row shuffle. Assignment is one
 expression over a literal array of centroids, so it stays inside generated code.
 
-Silhouette needs the distance between points of different tiles. Points are hashed into tiles;
-each (subject tile, other tile) pair is one cogroup handled by numpy inside a task, emitting
-only per-point, per-cluster distance sums. No task sees more than two tiles, and no pair of
-points is written out as a row.
+The silhouette needs each point's total distance to every cluster. ``distance_sums`` finds it for all
+points without comparing all pairs. For a sample of points, both sides are hashed into tiles; each (subject
+tile, other tile) pair is one cogroup handled by numpy inside a task, emitting only per-point, per-cluster
+distance sums. No task sees more than two tiles, and no pair of points is written out as a row.
 """
 
 from __future__ import annotations
@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kestrel.functions import hash_rank_text, md5_prefix_number, squared_distance, valid_xy
+from kestrel.operators.distance_sums import distance_sums_by_place
 from kestrel.session import checkpoint_root
 
 Centroids = list[tuple[int, float, float]]
 # Points in a tile of the silhouette; a task holds two tiles.
 LARGEST_TILE = 50_000
+# Places in a tile when every point is scored; a place is compared one by one with those of nine tiles.
+TILE_PLACES = 2_000
 
 
 # ---------------------------------------------------------------------------------------------
@@ -329,15 +332,16 @@ def cluster_distance_sums(subjects: DataFrame, others: DataFrame, tile_rows: int
             .agg(F.sum("dist_sum").alias("dist_sum"), F.sum("others").cast("long").alias("others")))
 
 
-def silhouette_from_sums(sums: DataFrame) -> DataFrame:
-    """a, b and score per point from per-cluster distance sums (Rousseeuw, plain Euclidean).
+def silhouette_from_sums(sums: DataFrame, *key: str) -> DataFrame:
+    """a, b and score per ``key`` (default: point_id) from per-cluster distance sums (Rousseeuw, plain Euclidean).
 
     a = mean distance to the rest of the own cluster (0 if alone); b = lowest mean distance to
     another non-empty cluster (NULL if there is none); score = (b - a) / max(a, b), 0 for a
-    point alone in its cluster or when a = b = 0. -> point_id, cluster, a, b, score
+    point alone in its cluster or when a = b = 0. -> key, cluster, a, b, score
     """
+    key = key or ("point_id",)
     mean = F.col("dist_sum") / F.col("others")
-    per_point = sums.groupBy("point_id", "cluster").agg(
+    per_point = sums.groupBy(*key, "cluster").agg(
         F.sum(F.when(F.col("other_cluster") == F.col("cluster"), F.col("others"))).alias("own_n"),
         F.max(F.when((F.col("other_cluster") == F.col("cluster")) & (F.col("others") > 0), mean)).alias("a_raw"),
         F.min(F.when((F.col("other_cluster") != F.col("cluster")) & (F.col("others") > 0), mean)).alias("b"))
@@ -346,14 +350,22 @@ def silhouette_from_sums(sums: DataFrame) -> DataFrame:
              .when(F.coalesce(F.col("own_n"), F.lit(0)) == 0, F.lit(0.0))
              .when((a == 0) & (F.col("b") == 0), F.lit(0.0))
              .otherwise((F.col("b") - a) / F.greatest(a, F.col("b"))))
-    return per_point.select("point_id", "cluster", a.alias("a"), "b", score.alias("score"))
+    return per_point.select(*key, "cluster", a.alias("a"), "b", score.alias("score"))
 
 
 def silhouette(assigned: DataFrame, tile_rows: int | None = None) -> DataFrame:
-    """Exact silhouette of every distinct point. Input: point_id, x, y, cluster."""
+    """Silhouette of every distinct point. Input: point_id, x, y, cluster.
+
+    Points of one cluster in the same place share their score, so it is computed once for each place.
+    -> point_id, cluster, a, b, score
+    """
     checkpoint_root(assigned.sparkSession)
     pts = assigned.select("point_id", "x", "y", "cluster").dropDuplicates(["point_id"]).checkpoint()
-    return silhouette_from_sums(cluster_distance_sums(pts, pts, tile_rows))
+    if not pts.where((F.abs("x") == float("inf")) | (F.abs("y") == float("inf"))).isEmpty():
+        return silhouette_from_sums(cluster_distance_sums(pts, pts, tile_rows))
+    places = pts.groupBy("x", "y", "cluster").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    scores = silhouette_from_sums(distance_sums_by_place(places, 9 * (tile_rows or TILE_PLACES)), "x", "y")
+    return pts.join(scores, ["x", "y", "cluster"]).select("point_id", "cluster", "a", "b", "score")
 
 
 def silhouette_by_cluster(scores: DataFrame) -> DataFrame:

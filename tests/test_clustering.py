@@ -237,3 +237,19 @@ def test_plain_lines(spark, tmp_path):
     assert read("labelled") == sorted(f"{c},{line}" for c, line in zip(label, lines))
     assert read("unusable") == sorted(unusable)
     assert len(read(f"round-{used}")) == 4 and not (out / f"round-{used + 1}").exists()
+
+
+def test_silhouette_with_far_tiles_and_a_dense_spot(spark):
+    rng = np.random.default_rng(5)
+    xy = np.round(np.r_[rng.random((500, 2)) * 1000, rng.normal(300, 2, (200, 2)), np.full((20, 2), 700.0)], 3)
+    cluster = (xy[:, 0] > 500) + 2 * (xy[:, 1] > 500)
+    frame = spark.createDataFrame([(i, float(x), float(y), int(c)) for i, ((x, y), c) in enumerate(zip(xy, cluster))],
+                                  "point_id long, x double, y double, cluster int")
+    distances = np.sqrt(((xy[:, None] - xy) ** 2).sum(2))
+    found = km.silhouette(frame, tile_rows=10).collect()
+    assert len(found) == len(xy)
+    for row in found:
+        i, own = row.point_id, row.cluster
+        means = {c: distances[i, cluster == c].sum() / ((cluster == c).sum() - (c == own)) for c in range(4)}
+        a, b = means.pop(own), min(means.values())
+        assert (row.a, row.b, row.score) == pytest.approx((a, b, (b - a) / max(a, b)), rel=1e-8, abs=1e-9)
