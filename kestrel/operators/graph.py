@@ -65,32 +65,35 @@ def page_rank(pages: DataFrame, links: DataFrame, damping: float = 0.85, relativ
     """PageRank of ``pages`` (page_id) over distinct ``links`` (source, target) between them.
 
     A page without links passes its rank on to all pages alike. Rounds go on until every rank is proven to be
-    within ``relative_error`` of the exact solution: if a round changes the ranks by c in total, all that is still
-    to come is at most c * damping / (1 - damping), and no rank is below (1 - damping) / number of pages.
+    within ``relative_error`` of the exact solution. The solution is what (1 - damping) / number of pages adds up to
+    when every page passes it on for ever. So if a round changes no rank by more than ``relative_error`` times
+    that amount, all later changes of a rank add up to at most ``relative_error`` times the rank.
     Each round saves its ranks, so lost executors cost one round at most. -> page_id, rank
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
     # Partitioned once by source: the rounds move ranks to the links, never the links. The links of one page lie
-    # in several parts, as one visitor may have seen a large share of all pages.
+    # in several parts, as one visitor may have seen a large share of all pages. Each part is one row with a list,
+    # so a round joins and sorts pages and not links.
     part = F.pmod(F.xxhash64("target"), F.lit(LINK_PARTS))
-    links = links.withColumn("part", part).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source", "part").persist()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = links.withColumn("part", part).repartition(tasks, "source", "part").groupBy("source", "part").agg(F.collect_list("target").alias("targets")).persist()
     try:
-        counts = links.groupBy(F.col("source").alias("page_id")).agg(F.count(F.lit(1)).alias("links"))
+        counts = links.groupBy(F.col("source").alias("page_id")).agg(F.sum(F.size("targets")).alias("links"))
         ranks = pages.join(counts, "page_id", "left").withColumn("rank", F.lit(1.0)).checkpoint()
         n, unlinked = ranks.agg(F.count(F.lit(1)), F.count(F.when(F.col("links").isNull(), 1))).first()
         ranks, unlinked, change = ranks.withColumn("rank", F.lit(1.0 / max(n, 1))), unlinked / max(n, 1), 1.0
-        while n and change * damping / (1 - damping) > relative_error * (1 - damping) / n:
+        while n and change > relative_error * (1 - damping) / n:
             shares = ranks.where(F.col("links").isNotNull()).select(
                 F.col("page_id").alias("source"), (F.col("rank") / F.col("links")).alias("share"),
                 F.explode(F.sequence(F.lit(0), F.lit(LINK_PARTS - 1)).cast("array<long>")).alias("part"))
-            received = (links.join(shares, ["source", "part"]).groupBy(F.col("target").alias("page_id"))
+            received = (links.join(shares, ["source", "part"]).select(F.explode("targets").alias("page_id"), "share").groupBy("page_id")
                         .agg(F.sum("share").alias("received")))
             rank = F.lit((1 - damping) / n + damping * unlinked / n) + damping * F.coalesce("received", F.lit(0.0))
             moved = ranks.join(received, "page_id", "left").select(
                 "page_id", "links", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")).checkpoint()
             change, unlinked = moved.agg(
-                F.sum("change"), F.coalesce(F.sum(F.when(F.col("links").isNull(), F.col("rank"))), F.lit(0.0))).first()
+                F.max("change"), F.coalesce(F.sum(F.when(F.col("links").isNull(), F.col("rank"))), F.lit(0.0))).first()
             ranks = moved.drop("change")
         return ranks.select("page_id", "rank")
     finally:

@@ -71,3 +71,17 @@ def test_page_rank_of_slowly_settling_pages(spark):
     frame = spark.createDataFrame(visits)
     _check(graph.visited_page_rank(frame), visits)
     assert graph.visited_page_rank(frame.limit(0)).collect() == []
+
+
+def test_page_rank_takes_no_more_rounds_for_more_pages(spark, monkeypatch):
+    one = [(i, j) for i in range(6) for j in range(6) if (i * j + i) % 4 != 1] + [(0, 6), (6, 1)]
+    rounds, save = [], type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self, *args: rounds.append(1) or save(self, *args))
+
+    def rounds_for(copies):
+        rounds.clear()
+        visits = pd.DataFrame([(10 * c + a, 10 * c + b) for c in range(copies) for a, b in one], columns=["by_who", "what_page"])
+        _check(graph.visited_page_rank(spark.createDataFrame(visits)), visits)
+        return len(rounds)
+
+    assert rounds_for(40) <= rounds_for(1) + 1
