@@ -13,16 +13,11 @@ def ingest_access_log(spark: SparkSession, text_path: str, table_path: str, quar
 
     A line is kept when it has exactly five fields, by_who, what_page and access_time are whole
     numbers and access_id is empty or a whole number; other lines go to the quarantine folder
-    with their raw text and a reason. The checked lines are cached for the two writes, so the
-    text is read and parsed once (a lost cache block is rebuilt from the text). Returns the typed
-    rows read back from the table.
+    with their raw text and a reason. Each of the two writes reads the text: lines with their split
+    fields take many times the room of the text, so they are never held. Returns the typed rows
+    read back from the table.
     """
-    checked = files.check_delimited(spark, text_path, ACCESS_LOG,
-                                    required=("by_who", "what_page", "access_time")).persist()
-    try:
-        good, bad = files.split_checked(checked, ACCESS_LOG)
-        good.write.mode("errorifexists").parquet(table_path)
-        bad.write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    good, bad = files.ingest_delimited(spark, text_path, ACCESS_LOG, required=("by_who", "what_page", "access_time"))
+    good.write.mode("errorifexists").parquet(table_path)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.schema(ACCESS_LOG).parquet(table_path)

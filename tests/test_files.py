@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from kestrel.plans.ingest import ingest_access_log
 from kestrel.sources import files
 from kestrel.sources.schemas import ACCESS_LOG, PURCHASES
 
@@ -104,3 +105,14 @@ def test_social_job_from_text_matches_the_table_job(spark, sf_dir, tmp_path):
     from_tables = social_jobs.social_reports_job(spark, sf_dir, str(tmp_path / "from-tables"))
     assert sorted(map(tuple, from_text.collect())) == sorted(map(tuple, from_tables.collect()))
     assert len(from_text.collect()) == len(social_jobs.SOCIAL_REPORTS)
+
+
+def test_access_log_ingest_holds_no_lines(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the split lines must not be held")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    path = _write(tmp_path / "log.txt", "1,2,3,glance,4\n,2,3,,5\n2,x,3,glance,9\n")
+    good = ingest_access_log(spark, str(path), str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert sorted(good.collect(), key=lambda r: r.access_time) == [(1, 2, 3, "glance", 4), (None, 2, 3, None, 5)]
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [("2,x,3,glance,9", "by_who is not a whole number")]
