@@ -33,8 +33,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of equal texts, keep the document with the largest doc_id."""
-    return _keep(docs, exact_duplicates(docs).where("kept").select("row")).dropDuplicates(["doc_id", "text"])
+    """Of equal texts, keep the document with the largest doc_id.
+
+    Rows that repeat a document have the same key, so they are dropped where the join has brought them together
+    and the texts are not shuffled once more.
+    """
+    kept = exact_duplicates(docs).where("kept").select("row")
+    return (docs.withColumn("row", row_key()).join(kept, "row", "left_semi")
+            .dropDuplicates(["row", "doc_id", "text"]).drop("row"))
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -259,3 +259,17 @@ def test_empty_and_repeated_rows(docs, apply):
     twice = docs.where("doc_id IN (1, 3, 5)")
     twice = twice.union(twice).union(twice.withColumn("doc_id", twice.doc_id * None))
     assert apply(twice).count() >= 9
+
+
+def test_exact_duplicates_stage_shuffles_texts_for_grouping_only(spark):
+    rows = [(1, "a b", "x"), (2, "a b", "x"), (2, "a b", "x"), (3, "c", None), (None, None, "y")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = corpus_pipeline.keep_one_of_equal_texts(spark, frame, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in kept.collect()} == {rows[1], rows[3], rows[4]} and kept.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*text#", plan)) == 2
