@@ -13,6 +13,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,31 +78,35 @@ def _tile_weights(tile: pd.DataFrame, box: Box) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["level", "bx", "by", "cluster", "weights"])
 
 
-def _sums_of_tile(places: pd.DataFrame, seen: pd.DataFrame, box: Box) -> pd.DataFrame:
+_SUMS = pa.schema([("x", pa.float64()), ("y", pa.float64()), ("cluster", pa.int32()), ("other_cluster", pa.int32()),
+                   ("dist_sum", pa.float64()), ("others", pa.int64())])
+
+
+def _sums_of_tile(places: pa.Table, seen: pa.Table, box: Box) -> pa.Table:
     """Sums for the places of one tile, from the points near it and the weights of tiles further away."""
-    if places.empty:
-        return pd.DataFrame(columns=["x", "y", "cluster", "other_cluster", "dist_sum", "others"])
+    if not len(places):
+        return _SUMS.empty_table()
     x, y, own = (places[c].to_numpy() for c in ("x", "y", "cluster"))
     clusters, which = np.unique(seen["other_cluster"].to_numpy(), return_inverse=True)
-    is_near = seen["weights"].isna().to_numpy()
-    near, far = seen[is_near], seen[~is_near]
+    is_near = pc.is_null(seen["weights"])
+    near, far, is_near = seen.filter(is_near), seen.filter(pc.invert(is_near)), is_near.to_numpy()
     counts = np.zeros((len(near), len(clusters)))
-    counts[np.arange(len(near)), which[is_near]] = near["n"]
+    counts[np.arange(len(near)), which[is_near]] = near["n"].to_numpy()
     sums, others = _weighted_distances(x, y, near["other_x"].to_numpy(), near["other_y"].to_numpy(), counts), counts.sum(0)
     if len(far):
         weights = np.zeros((len(far), NODES * NODES, len(clusters)))
-        weights[np.arange(len(far)), :, which[~is_near]] = np.stack(far["weights"].to_numpy())
+        weights[np.arange(len(far)), :, which[~is_near]] = pc.list_flatten(far["weights"]).to_numpy().reshape(len(far), -1)
         weights = weights.reshape(-1, len(clusters))
-        level, ix, iy = (int(places[c].iloc[0]) for c in ("level", "tx", "ty"))
+        level, ix, iy = (places[c][0].as_py() for c in ("level", "tx", "ty"))
         here = _nodes(np.array([level]), np.array([ix]), np.array([iy]), box)
-        there = _nodes(*(far[c].to_numpy(float) for c in ("far_level", "bx", "by")), box)
+        there = _nodes(*(far[c].to_numpy().astype(float) for c in ("far_level", "bx", "by")), box)
         sums += _shares(x, y, level, ix, iy, box) @ _weighted_distances(*here, *there, weights)
         others = others + weights.sum(0)
     k = len(clusters)
     same = np.tile(clusters, len(x)) == np.repeat(own, k)
-    return pd.DataFrame({
-        "x": np.repeat(x, k), "y": np.repeat(y, k), "cluster": np.repeat(own, k), "other_cluster": np.tile(clusters, len(x)),
-        "dist_sum": sums.ravel(), "others": np.tile(np.rint(others).astype("int64"), len(x)) - same})
+    columns = [np.repeat(x, k), np.repeat(y, k), np.repeat(own, k), np.tile(clusters, len(x)), sums.ravel(),
+               np.tile(np.rint(others).astype("int64"), len(x)) - same]
+    return pa.table([pa.array(column, field.type) for column, field in zip(columns, _SUMS)], schema=_SUMS)
 
 
 def _around(rows: DataFrame, x: str, y: str, *others: str) -> DataFrame:
@@ -185,5 +191,5 @@ def distance_sums_by_place(places: DataFrame, near: int) -> DataFrame:
     seen = seen.withColumnsRenamed({"level": "to_level", "tx": "to_tx", "ty": "to_ty", "x": "other_x", "y": "other_y", "cluster": "other_cluster"})
     return (tiled.select("level", "tx", "ty", "x", "y", "cluster").repartition(tasks, "level", "tx", "ty").groupBy("level", "tx", "ty")
             .cogroup(seen.repartition(tasks, "to_level", "to_tx", "to_ty").groupBy("to_level", "to_tx", "to_ty"))
-            .applyInPandas(lambda a, b: _sums_of_tile(a, b, box),
-                           "x double, y double, cluster int, other_cluster int, dist_sum double, others long"))
+            .applyInArrow(lambda a, b: _sums_of_tile(a, b, box),
+                          "x double, y double, cluster int, other_cluster int, dist_sum double, others long"))
