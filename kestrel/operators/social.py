@@ -12,11 +12,19 @@ broadcast threshold and splits skewed partitions otherwise.
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kestrel.session import checkpoint_root
+from kestrel.session import saved
+
+# The late-visit audit deals blocks of about this many visits over its tasks. A task gets 16 of them on average
+# at most; sorting them takes a few hundred megabytes.
+ROWS_PER_BLOCK = 100_000
+BLOCKS_PER_TASK = 16
+SAMPLED_IDS_PER_BLOCK = 20
 
 
 # ---------------------------------------------------------------------------------------------
@@ -402,38 +410,55 @@ def late_visits(access_log: DataFrame, limit: int = 100000, blocks: int | None =
     """Visits whose time is more than ``limit`` behind the largest time seen earlier in arrival
     (access_id) order. -> access_id, by_who, what_page, access_time, lateness
 
-    The largest earlier time depends only on the id, so the log is first combined to one row per
-    id (its smallest and largest time; repeats of a hot id collapse inside each map task). A
-    running maximum over all ids would need one ordered partition, so the ids are range-partitioned
-    into ``blocks`` contiguous runs (default: the shuffle partition count), balanced by sampling
-    whatever the spacing of the id values, and checkpointed so the runs stay fixed. Each block's
-    maximum, a prefix maximum over the block table (one row per block), then a window inside each
-    block give every id its earlier maximum. Only ids with at least one late row are joined back to
-    the rows; adaptive execution broadcasts that table when its measured size allows, and splits a
-    hot id's rows otherwise.
+    A running maximum over all ids would need one ordered partition, so the ids are cut into
+    ``blocks`` contiguous runs (default: one per ROWS_PER_BLOCK rows), and a larger log gets more
+    tasks, so that the memory of one task stays bounded. The cuts come from a sample, which decides only how even the blocks are.
+    Each block's maximum and a prefix maximum over the block table (two rows per block) give the
+    largest time before a block; a window inside the block adds the ids between. Rows that can
+    neither be late nor raise that maximum are left out before the shuffle.
+
+    Every cut is an id that forms a block of its own, and a hot id always becomes a cut. Its rows
+    need no window, so they stay where they are read, and its copies collapse inside each map task.
     """
     spark = access_log.sparkSession
-    checkpoint_root(spark)
-    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (access_log.where(F.col("access_id").isNotNull())
             .select("access_id", "by_who", "what_page", "access_time"))
-    per_id = (rows.groupBy("access_id")
-              .agg(F.min("access_time").alias("id_min"), F.max("access_time").alias("id_max"))
-              .repartitionByRange(n, "access_id").checkpoint(eager=True)
-              .withColumn("block", F.spark_partition_id()))
-    block_max = per_id.groupBy("block").agg(F.max("id_max").alias("block_max"))
+    total, first_id = rows.agg(F.count(F.lit(1)), F.min("access_id")).first()
+    n = blocks or max(1, -(-total // ROWS_PER_BLOCK))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // BLOCKS_PER_TASK))
+    share = min(1.0, SAMPLED_IDS_PER_BLOCK * n / max(total, 1))
+    sampled = np.sort(rows.select("access_id").sample(share, seed=1).toPandas()["access_id"].to_numpy(np.int64))
+    step = max(1, len(sampled) // n)
+    # The first id is a cut too: nothing comes before it, and the window's "id - 1" could overflow there.
+    cuts = np.unique(np.append(sampled[step::step], first_id or 0).astype(np.int64))
+    # Bucketizer compares doubles, which may round large ids; the comparison with the cut itself is exact.
+    cuts = cuts[np.unique(cuts.astype(float), return_index=True)[1]]
+    bucketizer = Bucketizer(splits=[-np.inf, *cuts.astype(float).tolist(), np.inf], inputCol="access_id", outputCol="bucket")
+    cut = F.get(F.lit(cuts), F.col("bucket").cast("int") - 1)
+    side = F.when(F.col("access_id") < cut, 0).when(F.col("access_id") == cut, 1).otherwise(2)
+    placed = (bucketizer.transform(rows)
+              .withColumn("block", F.col("bucket").cast("long") * 3 + side).drop("bucket"))
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_max.select("block", F.max("block_max").over(before).alias("prior_max"))
-    inside = Window.partitionBy("block").orderBy("access_id").rowsBetween(Window.unboundedPreceding, -1)
-    seen = (per_id.withColumn("in_block_max", F.max("id_max").over(inside))
-            .join(prefix, "block", "left")
-            .select("access_id", "id_min", F.greatest("prior_max", "in_block_max").alias("seen")))
-    late_ids = seen.where(F.col("seen") - F.col("id_min") > F.lit(limit)).select("access_id", "seen")
-    late = (rows.join(late_ids, "access_id", "inner")
-            .where(F.col("seen") - F.col("access_time") > F.lit(limit)))
-    return (late.select("access_id", "by_who", "what_page", "access_time",
-                        (F.col("seen") - F.col("access_time")).alias("lateness"))
-            .distinct())
+    times = placed.groupBy("block").agg(F.max("access_time").alias("block_max"), F.min("access_id").alias("cut"))
+    block_times = saved(times.withColumn("prior_max", F.max("block_max").over(before)), "late-visits")
+
+    behind = F.col("seen") - F.col("access_time")
+    report = ["access_id", "by_who", "what_page", "access_time", "lateness"]
+    is_cut = F.col("block") % 3 == 1
+    at_cuts = (rows.join(F.broadcast(block_times.where(is_cut).select(F.col("cut").alias("access_id"),
+                                                                      F.col("prior_max").alias("seen"))), "access_id")
+               .where(behind > limit).withColumn("lateness", behind).select(*report).distinct())
+
+    may_raise = F.col("prior_max").isNull() | (F.col("access_time") > F.col("prior_max"))
+    may_be_late = F.greatest("prior_max", "block_max") - F.col("access_time") > limit
+    inside = Window.partitionBy("block").orderBy("access_id").rangeBetween(Window.unboundedPreceding, -1)
+    between_cuts = (placed.where(~is_cut).join(F.broadcast(block_times.drop("cut")), "block")
+                    .where(may_raise | may_be_late).repartition(tasks, "block")
+                    .withColumn("seen", F.greatest("prior_max", F.max("access_time").over(inside)))
+                    .where(behind > limit).withColumn("lateness", behind)
+                    # Copies share a block, so this needs no further shuffle.
+                    .select("block", *report).distinct().select(*report))
+    return between_cuts.unionByName(at_cuts)
 
 
 LATE_VISIT_AUDIT_SQL = """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import social
 from kestrel.sources.tables import load_table
@@ -110,6 +111,17 @@ def test_late_visits_with_a_hot_id(spark):
         assert got == expected
 
 
+def test_late_visits_deal_a_larger_log_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(social, "ROWS_PER_BLOCK", 100, raising=False)
+    monkeypatch.setattr(social, "BLOCKS_PER_TASK", 1, raising=False)
+    # Made-up log: after the first visit, every one is late.
+    log = spark.range(1, 8001).selectExpr("id AS access_id", "id % 7 AS by_who", "id % 5 AS what_page",
+                                          "'glance' AS access_type", "if(id = 1, 900000, id) AS access_time")
+    tasks = social.late_visits(log).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 7999
+    assert max(r["count"] for r in tasks) <= 1000
+
+
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_approx_activity_keeps_exact_totals_and_close_distinct_counts(spark, folder, request):
     visits = load_table(spark, request.getfixturevalue(folder), "access_log")
