mutual_friend_counts: send friends only the part of a list they need

Symptom: mutual_friend_counts shuffled over ten times its input, most of it whole lists of friends copied to every friend.
Evidence: On 2.5 million friendships, 169 of the 329 MB written to shuffles were these lists, and 58 MB were counts, to which each friendship was added once more.
Fix: A person's list is in order of popularity, and each friend on it gets only the names after their own. Friendships with no friend in common travel with these lists instead of being added at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 670 -> 610 s, shuffle 9.09 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 361 -> 319 MB; at 6 GB of input CPU 3092 -> 2542 s, shuffle 55.16 -> 34.47 GB, spill 0.37 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 940 -> 739 MB; with hot keys, at 1 GB of input CPU 487 -> 469 s, shuffle 5.28 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 352 -> 369 MB.

@@ -21,8 +21,8 @@ def mutual_friend_counts(friendships: DataFrame) -> DataFrame:
     Every friendship points from the person with fewer friends to the one with more (the larger id on a tie). Of
     m friendships, at most sqrt(2m) then start at one person, whoever they are, so these lists stay short: someone
     whom a third of all people know has mostly friendships that end there. Three people who know each other
-    are found once, at the friendship between the two that have the fewest friends.
-    -> person_low, person_high, mutual_friends
+    are found once: the one with the fewest friends tells each person on their list who comes later on it, and
+    that person looks for them on their own list. -> person_low, person_high, mutual_friends
     """
     checkpoint_root(friendships.sparkSession)
     pairs = distinct_friendships(friendships).select("person_low", "person_high").checkpoint()
@@ -33,17 +33,23 @@ def mutual_friend_counts(friendships: DataFrame) -> DataFrame:
     forward = F.col("low_friends") <= F.col("high_friends")
     edges = pairs.join(low, "person_low").join(high, "person_high").select(
         F.when(forward, F.col("person_low")).otherwise(F.col("person_high")).alias("first"),
-        F.when(forward, F.col("person_high")).otherwise(F.col("person_low")).alias("second")).checkpoint()
-    known = edges.groupBy("first").agg(F.collect_list("second").alias("known"))
-    of_first = known.withColumnRenamed("known", "known_to_first")
+        F.when(forward, F.col("person_high")).otherwise(F.col("person_low")).alias("second"),
+        F.greatest("low_friends", "high_friends").alias("friends")).checkpoint()
+    # Nobody is NULL here. Spark adds this condition to one of the two uses of the lists; with it in both, they share a shuffle.
+    known = (edges.where("first IS NOT NULL").groupBy("first")
+             .agg(F.sort_array(F.collect_list(F.struct("friends", "second"))).alias("known"))
+             .select("first", F.col("known.second").alias("known")))
+    told = (known.select("first", "known", F.posexplode("known").alias("place", "second"))
+            .select("first", "second", F.slice("known", F.col("place") + 2, F.size("known")).alias("later")))
     of_second = known.select(F.col("first").alias("second"), F.col("known").alias("known_to_second"))
-    closed = (edges.join(of_first, "first").join(of_second, "second")
-              .select("first", "second", F.explode(F.array_intersect("known_to_first", "known_to_second")).alias("third")))
+    # A friendship that closes no group of three stays as one row with a NULL third, which counts as 0.
+    closed = told.join(of_second, "second", "left").select(
+        "first", "second", F.explode_outer(F.array_intersect("later", "known_to_second")).alias("third"))
     sides = F.array(*[F.struct(F.least(a, b).alias("person_low"), F.greatest(a, b).alias("person_high"))
                       for a, b in (("first", "second"), ("first", "third"), ("second", "third"))])
-    found = closed.select(F.explode(sides).alias("pair")).select("pair.*", F.lit(1).alias("n"))
-    return (pairs.withColumn("n", F.lit(0)).unionByName(found)
-            .groupBy("person_low", "person_high").agg(F.sum("n").alias("mutual_friends")))
+    # least and greatest skip NULL, so a side that ends at a NULL third has the same person twice.
+    return (closed.select("third", F.explode(sides).alias("pair")).select("pair.*", "third").where("person_low < person_high")
+            .groupBy("person_low", "person_high").agg(F.count("third").alias("mutual_friends")))
 
 
 MUTUAL_FRIEND_COUNTS_SQL = """

@@ -38,6 +38,28 @@ def test_mutual_friends_of_a_hub(spark):
     assert graph.mutual_friend_counts(frame.limit(0)).collect() == []
 
 
+def test_mutual_friends_of_repeated_and_missing_rows(spark):
+    # 1, 2 and 3 know each other; 3 and 4 know each other only; NULL is nobody.
+    rows = [(1, 2), (2, 1), (1, 2), (2, 3), (3, 1), (3, 4), (4, 4), (None, 4), (1, None), (None, None)]
+    frame = spark.createDataFrame([(None, a, b, None, None) for a, b in rows], FRIENDSHIPS)
+    assert sorted(map(tuple, graph.mutual_friend_counts(frame).collect())) == [(1, 2, 1), (1, 3, 1), (2, 3, 1), (3, 4, 0)]
+
+
+def test_mutual_friends_take_three_shuffles_after_pointing_friendships(spark):
+    frame = spark.createDataFrame([(i, a, b, None, None) for i, (a, b) in enumerate(combinations(range(9), 2))], FRIENDSHIPS)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = graph.mutual_friend_counts(frame)
+        assert {r.mutual_friends for r in counts.collect()} == {7}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The lists of friends, what is told to friends, and the counts. Both uses of the lists read one shuffle.
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "Reused" not in line]
+    assert len(shuffles) == 3, plan
+
+
 def _solved(visits: pd.DataFrame, damping: float = 0.85) -> dict:
     pages = sorted({*visits.by_who, *visits.what_page})
     at = {page: i for i, page in enumerate(pages)}
