access_log_text_ingest: split each line of the log once

Symptom: access_log_text_ingest spent most of its time on checking lines, twice over: once for the good rows, once for the malformed lines.
Evidence: Spark moved the checks below the split, so the plan split the same line at 17 places in each of the two reads; they took 23 and 20 seconds of tasks for 3.5 million lines.
Fix: The fields of a line are generated as a row of their own, so all checks and casts use one split.
Effect: at 1 GB of input CPU 718 -> 345 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 4.25 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3537 -> 1395 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.23 -> 27.23 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 727 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.09 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -97,9 +97,10 @@ def check_delimited(spark: SparkSession, path: str, schema: StructType, required
     or a whole number, and every ``required`` field is non-empty.
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
-    parts = F.split(F.col("line"), _regex_quote(sep), -1)
     width = len(schema.fields)
-    fields = lines.withColumn("_parts", parts)
+    # As a generated row, the fields are split once. As a plain column, Spark would move each check below the split
+    # and split the line again for every one of them.
+    fields = lines.select("line", F.explode(F.array(F.split("line", _regex_quote(sep), -1))).alias("_parts"))
     reason = F.when(F.size("_parts") != F.lit(width), F.lit(f"expected {width} fields"))
     for i, field in enumerate(schema.fields):
         value = F.col("_parts")[i]

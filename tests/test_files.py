@@ -88,6 +88,23 @@ def test_ingest_splits_good_and_bad_lines(spark, tmp_path):
     assert sorted(r.line for r in bad.collect()) == sorted(text.splitlines()[2:])
 
 
+def test_ingest_splits_each_line_once(spark, tmp_path):
+    path = _write(tmp_path / "log.txt", "1,2,3,glance,9\n")
+    for frame in files.ingest_delimited(spark, str(path), ACCESS_LOG, required=("by_who",)):
+        assert frame._jdf.queryExecution().executedPlan().toString().count("split(") == 1
+
+
+def test_ingest_of_odd_and_repeated_lines(spark, tmp_path):
+    # Lines made up for the test: two equal good ones, an empty one, a number beyond BIGINT twice, and signs and spaces.
+    too_large = "1,2,3,a,9223372036854775808"
+    path = _write(tmp_path / "log.txt", f"1,2,3,a,4\n1,2,3,a,4\n\n{too_large}\n{too_large}\n-1,+2,3, \"a,5\n 1,2,3,a,4\n,,,,\n")
+    good, bad = files.ingest_delimited(spark, str(path), ACCESS_LOG, required=("by_who", "what_page", "access_time"))
+    assert sorted(map(tuple, good.collect())) == [(-1, 2, 3, ' "a', 5), (1, 2, 3, "a", 4), (1, 2, 3, "a", 4)]
+    assert sorted(map(tuple, bad.collect())) == [
+        ("", "expected 5 fields"), (" 1,2,3,a,4", "access_id is not a whole number"), (",,,,", "by_who is missing"),
+        (too_large, "access_time is not a whole number"), (too_large, "access_time is not a whole number")]
+
+
 def test_social_job_from_text_matches_the_table_job(spark, sf_dir, tmp_path):
     from pyspark.sql import functions as F
 
