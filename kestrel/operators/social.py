@@ -42,13 +42,13 @@ SELECT what_page AS page_id, count(*) AS access_count FROM access_log GROUP BY w
 """
 
 
-def top_visited_pages(access_log: DataFrame, profiles: DataFrame, n: int = 10) -> DataFrame:
+def top_visited_pages(access_log: DataFrame, profiles: DataFrame, n: int = 10, counts: DataFrame | None = None) -> DataFrame:
     """The n most visited pages that have an owner profile, most visits first, lower id on ties.
 
-    The profile join comes before the limit, so ownerless pages take no place in the ranking.
-    -> id, name, nationality, access_count
+    The profile join comes before the limit, so ownerless pages take no place in the ranking. ``counts`` are the
+    log's ``page_visit_counts``, if they are known already. -> id, name, nationality, access_count
     """
-    counts = page_visit_counts(access_log)
+    counts = page_visit_counts(access_log) if counts is None else counts
     owners = profiles.select("id", "name", "nationality")
     joined = counts.join(owners, counts["page_id"] == owners["id"], "inner")
     return (joined.select("id", "name", "nationality", "access_count")
@@ -65,9 +65,12 @@ LIMIT 10
 """
 
 
-def least_visited_pages(access_log: DataFrame, n: int = 10) -> DataFrame:
-    """The n least visited pages among visited pages, owner or not. -> page_id, access_count"""
-    return (page_visit_counts(access_log)
+def least_visited_pages(access_log: DataFrame, n: int = 10, counts: DataFrame | None = None) -> DataFrame:
+    """The n least visited pages among visited pages, owner or not; ``counts`` as in ``top_visited_pages``.
+
+    -> page_id, access_count
+    """
+    return ((page_visit_counts(access_log) if counts is None else counts)
             .orderBy(F.col("access_count").asc(), F.col("page_id").asc())
             .limit(n))
 

@@ -216,13 +216,17 @@ REQUESTABLE = {
     "unvisited_friends_symmetric_report": (social.unvisited_friends_symmetric, ["friendships", "access_log", "profiles"], None),
 }
 
+# Reports that rank pages by their visits; they can share one count of them.
+PAGE_RANKINGS = {"top_visited_pages_report", "least_visited_pages_report"}
+
 
 def requested_reports_from_text(spark: SparkSession, requests: dict[str, str | None], profiles_path: str, friendships_path: str,
                                 access_log_path: str, out_dir: str) -> DataFrame:
     """Run the reports named in ``requests``, each with the value given for its parameter, from the three raw files.
 
     Without a value a report uses its default. Each is written as headerless comma-separated text to its own
-    folder under ``out_dir``. -> report, parameter, rows
+    folder under ``out_dir``. If several of them rank pages, the log is read and counted once for all of these.
+    -> report, parameter, rows
     """
     for name, value in requests.items():
         if name not in REQUESTABLE:
@@ -230,10 +234,15 @@ def requested_reports_from_text(spark: SparkSession, requests: dict[str, str | N
         if value is not None and REQUESTABLE[name][2] is None:
             raise ValueError(f"{name} takes no parameter")
     tables = _staged_text(spark, profiles_path, friendships_path, access_log_path)
+    shared = {}
+    if PAGE_RANKINGS <= requests.keys():
+        shared["counts"] = stage_as_parquet(spark, social.page_visit_counts(tables["access_log"]), "page-visits")
     sizes = []
     for name, value in requests.items():
         function, inputs, parameter = REQUESTABLE[name]
         given = {} if value is None else {parameter[0]: parameter[1](value)}
+        if name in PAGE_RANKINGS:
+            given |= shared
         report = function(*[tables[x] for x in inputs], **given)
         target = output_folder(out_dir, name)
         files.write_delimited(report, target)

@@ -68,6 +68,23 @@ def test_requested_reports_take_their_parameters(spark, tmp_path):
         social.requested_reports_from_text(spark, {"other": None}, *inputs, reports)
 
 
+def test_requested_page_rankings_count_the_log_once(spark, tmp_path, monkeypatch):
+    # Made-up visits: a page without an owner, a repeated line, and lines without a page or a visitor.
+    texts = {"profiles": "1,A,X,5,a\n2,B,X,5,b\n3,,,,\n", "friendships": "1,1,2,5,c\n",
+             "access_log": "1,1,2,a,5\n1,1,2,a,5\n2,1,3,a,6\n3,2,9,a,7\n4,2,,a,7\n5,,1,a,8\n6,2,1,a,8\n7,3,1,a,8\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    inputs = [str(tmp_path / name) for name in texts]
+    counted, count = [], social_ops.page_visit_counts
+    monkeypatch.setattr(social_ops, "page_visit_counts", lambda log: counted.append(1) or count(log))
+    requests = {"top_visited_pages_report": "2", "least_visited_pages_report": "3"}
+    sizes = social.requested_reports_from_text(spark, requests, *inputs, str(tmp_path / "both"))
+    assert len(counted) == 1
+    assert sorted(map(tuple, sizes.collect())) == [("least_visited_pages_report", "3", 3), ("top_visited_pages_report", "2", 2)]
+    assert _lines(str(tmp_path / "both" / "top_visited_pages_report")) == ["1,A,X,3", "2,B,X,2"]
+    assert _lines(str(tmp_path / "both" / "least_visited_pages_report")) == [",1", "3,1", "9,1"]
+
+
 def test_contact_tracing_from_csv(spark, tmp_path):
     header = "id,x,y,name,age,infected"
     # Made-up people; the second header is where two files were joined.
